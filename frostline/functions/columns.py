@@ -103,3 +103,23 @@ def normalise_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
         replaced[target] = fill_from_fallback(replaced.get(target, F.col(target)),
                                               replaced.get(fallback, F.col(fallback)))
     return df.withColumns(replaced)
+
+
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts) -> Column:
+    """The start of the UTC hour holding an instant."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def padded(c) -> Column:
+    """True when a non-empty value starts or ends with white space."""
+    return _col(c).rlike(r"^\s|\s$")

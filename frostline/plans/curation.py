@@ -59,8 +59,17 @@ def read_normalised(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> Dat
     return normalised(read_feed(spark, tables_dir, spec), spec)
 
 
-def current_rows(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
-    return clean_rows(flag_feed(read_feed(spark, tables_dir, spec), spec), spec)
+def current_rows(spark: SparkSession, tables_dir: str, spec: FeedSpec, keep: tuple = ()) -> DataFrame:
+    """Current rows under the curated columns, plus any columns named in ``keep``."""
+    flagged = flag_feed(read_feed(spark, tables_dir, spec), spec)
+    return flagged.where("is_current").select(*spec.curated_columns, *keep)
+
+
+def flagged_both(spark: SparkSession, tables_dir: str, keep: tuple = ()) -> DataFrame:
+    """Normalised rows of both feeds with ``is_current``, under the tagged columns plus ``keep``."""
+    parts = [flag_feed(read_feed(spark, tables_dir, s), s).withColumn("feed", F.lit(s.name))
+             .select(*TAGGED_COLUMNS, "is_current", *keep) for s in (FEED_A, FEED_B)]
+    return parts[0].unionByName(parts[1])
 
 
 def both_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,15 +28,16 @@ def supported(df: DataFrame) -> DataFrame:
     return df.where(F.col("refrigerant").isin(*SUPPORTED_REFRIGERANTS))
 
 
-def enrich(clean: DataFrame, spec: FeedSpec, index: CurveIndex) -> DataFrame:
-    """Enriched rows: supported clean rows plus the two expected temperatures and the source tag."""
+def enrich(clean: DataFrame, spec: FeedSpec, index: CurveIndex, keep: tuple = ()) -> DataFrame:
+    """Enriched rows: supported clean rows plus the two expected temperatures and the
+    source tag, and any input columns named in ``keep``."""
     rows = supported(clean).withColumns({
         "__liquid": adjusted_reading("liquid_pressure", "refrigerant"),
         "__suction": adjusted_reading("suction_pressure", "refrigerant"),
     })
     rows = lookup_temperature(rows, "__liquid", index, "condenser_desired_temperature")
     rows = lookup_temperature(rows, "__suction", index, "evaporator_desired_temperature")
-    return rows.withColumn("data_source", F.lit(spec.source_tag)).select(*spec.enriched_columns)
+    return rows.withColumn("data_source", F.lit(spec.source_tag)).select(*spec.enriched_columns, *keep)
 
 
 def publish(*enriched: DataFrame) -> DataFrame:
@@ -52,9 +53,10 @@ def curve_index(spark: SparkSession, tables_dir: str) -> CurveIndex:
     return build_curve_index(read_curve(spark, tables_dir))
 
 
-def enriched_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec, index: CurveIndex | None = None) -> DataFrame:
+def enriched_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec, index: CurveIndex | None = None,
+                  keep: tuple = ()) -> DataFrame:
     index = index or curve_index(spark, tables_dir)
-    return enrich(current_rows(spark, tables_dir, spec), spec, index)
+    return enrich(current_rows(spark, tables_dir, spec, keep), spec, index, keep)
 
 
 def published(spark: SparkSession, tables_dir: str, index: CurveIndex | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -26,6 +27,10 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits) + 0.0
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
+    if isinstance(v, dt.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
