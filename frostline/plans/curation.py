@@ -82,25 +82,6 @@ def both_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Queries over a folder of landed tables.
 # ---------------------------------------------------------------------------
 
-def curate_feed_a(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider A's clean table: markers blanked, installer filled from the
-    contractor, and every row carrying its family's greatest revision."""
-    return current_rows(spark, tables_dir, FEED_A)
-
-
-def curate_feed_b(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider B's clean table: markers blanked per column (the text 'NULL' is a
-    value in its zip code and readings), current revision of every family."""
-    return current_rows(spark, tables_dir, FEED_B)
-
-
-def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The error tables of curation for both feeds: every normalised row that is
-    not current, rows without a registration number included."""
-    parts = [tag_feed(error_rows(flag_feed(read_feed(spark, tables_dir, s), s), s), s) for s in (FEED_A, FEED_B)]
-    return parts[0].unionByName(parts[1])
-
-
 def _keys_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised registration numbers of both feeds, tagged with the feed."""
     parts = [read_normalised(spark, tables_dir, s).select(F.lit(s.name).alias("feed"), "registration_number")

@@ -10,7 +10,9 @@ from frostline.feeds import BOTH_MARKERS, FEED_A, FEED_B
 from frostline.functions.columns import blank_markers
 from frostline.operators.curve import build_curve_index
 from frostline.plans.curation import flag_feed, clean_rows, read_normalised
+from frostline.plans import jobs
 from frostline.plans.enrichment import enrich, publish
+from frostline.session import work_dir
 from frostline.sources import delivery_files
 from frostline.sources.tables import read_curve, read_feed_files
 
@@ -55,8 +57,13 @@ def validate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job from delivered CSV lines to the published table."""
-    return publish_scanned(scan_feed_files(spark, tables_dir), read_curve(spark, tables_dir))
+    """The whole job from delivered CSV lines to the published table: malformed lines
+    quarantined, then clean, error, enriched and published tables written per provider."""
+    lines = read_feed_files(spark, tables_dir)
+    feed_a, feed_b = provider_feeds(delivery_files.scan(lines))
+    layout = jobs.run_stages(spark, {"A": feed_a, "B": feed_b}, read_curve(spark, tables_dir),
+                             work_dir(spark, "publish-raw"), quarantine=delivery_files.quarantine(lines))
+    return jobs.read_published(spark, layout)
 
 
 def known_registration_check(spark: SparkSession, tables_dir: str) -> DataFrame:

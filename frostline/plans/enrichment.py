@@ -68,21 +68,6 @@ def published(spark: SparkSession, tables_dir: str, index: CurveIndex | None = N
 # Queries over a folder of landed tables.
 # ---------------------------------------------------------------------------
 
-def enrich_feed_a(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider A's current R410A/R22 rows with expected condenser and evaporator temperatures."""
-    return enriched_feed(spark, tables_dir, FEED_A)
-
-
-def enrich_feed_b(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider B's current R410A/R22 rows with expected temperatures from the same curve."""
-    return enriched_feed(spark, tables_dir, FEED_B)
-
-
-def publish_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published table: both enriched feeds stacked, 15 columns, tagged by source."""
-    return published(spark, tables_dir)
-
-
 def expected_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each current inspection: the temperatures its pressures imply."""
     return published(spark, tables_dir).select(

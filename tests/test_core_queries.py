@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from frostline.plans import curation, enrichment
+from frostline.plans import curation, enrichment, jobs
 from helpers import assert_same_bag, duck
 
 CASES = [
-    (curation.curate_feed_a, curation.CURRENT_ROWS_A_SQL),
-    (curation.curate_feed_b, curation.CURRENT_ROWS_B_SQL),
-    (curation.superseded_rows, curation.SUPERSEDED_ROWS_SQL),
+    (jobs.curate_feed_a, curation.CURRENT_ROWS_A_SQL),
+    (jobs.curate_feed_b, curation.CURRENT_ROWS_B_SQL),
+    (jobs.superseded_rows, curation.SUPERSEDED_ROWS_SQL),
     (curation.revision_summary, curation.REVISION_SUMMARY_SQL),
     (curation.multi_row_families, curation.MULTI_ROW_FAMILIES_SQL),
     (curation.single_row_families, curation.SINGLE_ROW_FAMILIES_SQL),
     (curation.has_multi_row_family, curation.HAS_MULTI_ROW_FAMILY_SQL),
     (curation.current_rows_as_of, curation.CURRENT_ROWS_AS_OF_SQL),
-    (enrichment.enrich_feed_a, enrichment.ENRICHED_A_SQL),
-    (enrichment.enrich_feed_b, enrichment.ENRICHED_B_SQL),
-    (enrichment.publish_inspections, enrichment.PUBLISHED_SQL),
+    (jobs.enrich_feed_a, enrichment.ENRICHED_A_SQL),
+    (jobs.enrich_feed_b, enrichment.ENRICHED_B_SQL),
+    (jobs.publish_inspections, enrichment.PUBLISHED_SQL),
     (enrichment.expected_temperatures, enrichment.EXPECTED_TEMPERATURES_SQL),
 ]
 

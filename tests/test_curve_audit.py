@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, data_root, query, sql, scale):
 def test_bracket_mean_equals_enriched_temperature(spark, sf001):
     rows = curve_audit.bracket_rows(spark, sf001).groupBy("feed", "delivery_file", "line_no", "reading") \
         .avg("temp").toPandas()
-    enriched = enrichment.publish_inspections(spark, sf001)
+    enriched = enrichment.published(spark, sf001)
     assert rows["avg(temp)"].notna().all()
     temps = enriched.select("condenser_desired_temperature", "evaporator_desired_temperature").toPandas()
     assert set(np.round(rows["avg(temp)"], 6)) <= set(np.round(pd.concat(

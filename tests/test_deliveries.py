@@ -81,7 +81,7 @@ def test_scan_splits_hot_files_the_same(spark, odd):
 def test_publish_from_raw_files_equals_publishing_scanned_feeds(spark, odd):
     got = deliveries.publish_from_raw_files(spark, odd).toPandas()
     assert len(got) > 0
-    assert list(got.columns) == list(enrichment.publish_inspections(spark, odd).columns)
+    assert list(got.columns) == list(enrichment.published(spark, odd).columns)
     assert set(got["data_source"]) <= {"calCERT", "CHEERS"}
 
 

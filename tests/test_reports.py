@@ -46,7 +46,7 @@ def test_matches_reference_sql(spark, data_root, query, sql, scale):
 
 def test_audit_sample_laws(spark, odd):
     sample = reports.audit_sample(spark, odd).toPandas()
-    published = enrichment.publish_inspections(spark, odd).toPandas()
+    published = enrichment.published(spark, odd).toPandas()
     per_agency = Counter(published["agency"].where(published["agency"].notna(), None))
     got = Counter(sample["agency"].where(sample["agency"].notna(), None))
     assert got == {a: math.ceil(n / 100) for a, n in per_agency.items()}
