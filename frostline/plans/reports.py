@@ -568,3 +568,22 @@ INSPECTION_TO_LANDING_LAG_SQL = (
     f"l AS (SELECT agency, CAST(landed - CAST(inspected AS DATE) AS INTEGER) AS lag FROM d) "
     f"SELECT agency, count(*) AS n_rows, count(lag) AS n_dated, min(lag) AS min_lag, max(lag) AS max_lag, "
     f"avg(lag) AS mean_lag FROM l GROUP BY 1")
+
+
+# ---------------------------------------------------------------------------
+# Networks of companies.
+# ---------------------------------------------------------------------------
+
+def installer_rater_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installers and raters grouped into networks of companies that worked together
+    on current inspections (connected components of the installer-rater graph)."""
+    from frostline.operators.components import connected_components
+    pairs = (_current_both(spark, tables_dir).where(F.col("installer").isNotNull() & F.col("rater").isNotNull())
+             .select(F.concat(F.lit("installer:"), "installer").alias("u"),
+                     F.concat(F.lit("rater:"), "rater").alias("v")).distinct())
+    labels = connected_components(pairs)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    role = F.substring_index("node", ":", 1)
+    return labels.join(sizes, "component").select(
+        role.alias("role"), F.expr("substring(node, length(substring_index(node, ':', 1)) + 2)").alias("name"),
+        "component", "component_size")
