@@ -123,3 +123,10 @@ def utc_hour_start(ts) -> Column:
 def padded(c) -> Column:
     """True when a non-empty value starts or ends with white space."""
     return _col(c).rlike(r"^\s|\s$")
+
+
+def split_to_columns(c, names) -> list[Column]:
+    """A comma-packed text split into named columns, empty fields kept as empty text
+    and absent fields null."""
+    parts = F.split(_col(c), ",", -1)
+    return [F.get(parts, i).alias(name) for i, name in enumerate(names)]

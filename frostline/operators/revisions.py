@@ -87,3 +87,15 @@ def single_row_families(summary: DataFrame, by: tuple = ()) -> DataFrame:
 def has_multi_row_family(summary: DataFrame) -> DataFrame:
     """One row: whether any family has more than one row; false for no families."""
     return summary.agg(F.coalesce(F.max(F.col("n_rows") > 1), F.lit(False)).alias("has_multi"))
+
+
+def join_winning_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys`` (a semi-join: each row at most once,
+    columns and order of ``df`` unchanged)."""
+    return df.join(keys.select(key).distinct(), key, "left_semi").select(*df.columns)
+
+
+def except_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
+    """Whole-row bag difference, aligned by column name: every row of ``df`` not
+    accounted for by a row of ``kept``, duplicates counted."""
+    return df.exceptAll(kept.select(*df.columns))
