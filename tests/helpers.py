@@ -26,6 +26,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return round(v, digits) + 0.0
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         v = pd.Timestamp(v)
@@ -45,11 +47,33 @@ def rows_of(pdf: pd.DataFrame, columns, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in pdf.itertuples(index=False, name=None))
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
+def _pair_within_tolerance(missing: Counter, extra: Counter):
+    """Match leftover rows whose numbers differ only by floating-point rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same_bag(spark_df, expected: pd.DataFrame, digits: int = 6, show: int = 5):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = rows_of(got, got.columns, digits), rows_of(expected, expected.columns, digits)
     missing, extra = b - a, a - b
+    missing, extra = _pair_within_tolerance(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected rows; "
         f"missing e.g. {list(missing)[:show]}; unexpected e.g. {list(extra)[:show]}")
