@@ -13,7 +13,7 @@ from frostline.feeds import BOTH_MARKERS, NA_MARKERS, REFRIGERANT_OFFSETS, FeedS
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. Exponents, 'NaN' and 'Infinity' are not readings.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -122,7 +122,7 @@ def utc_hour_start(ts) -> Column:
 
 def padded(c) -> Column:
     """True when a non-empty value starts or ends with white space."""
-    return _col(c).rlike(r"^\s|\s$")
+    return _col(c).rlike(r"^\s|\s\z")
 
 
 def split_to_columns(c, names) -> list[Column]:

@@ -6,9 +6,11 @@ smallest node label of each component until every component is a star around
 its smallest label. It needs O(log^2 n) rounds, each a few aggregations and
 joins. The per-node minimum is attached to a node's edges with
 ``join_group_values``, so a hub with millions of neighbours is split across
-tasks. Each round's edges are checkpointed to the session's checkpoint folder,
-which keeps the lineage short and lets a lost executor's work be recomputed
-from the last round only.
+tasks. Each half-round's edges are written as a parquet table under the
+session's checkpoint folder and read back: the lineage stays one round long, a
+lost executor costs at most one half-round, and the optimizer sees the real
+size of the edge set (carried-over size estimates of joins would otherwise
+multiply from round to round).
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.operators.skew import HOT_GROUP_ROWS, join_group_values
+from frostline.session import work_dir
 
 MAX_ROUNDS = 200
 
@@ -55,13 +58,21 @@ def _small_star(edges: DataFrame, hot_rows: int) -> DataFrame:
 def connected_components(edges: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """(node, component): component is the smallest node label of the node's component.
 
-    ``edges`` has string columns u and v. Runs rounds until an exchange leaves the
-    edge set unchanged; each round is checkpointed.
+    ``edges`` has string columns u and v. Runs rounds until a round leaves the
+    edge set unchanged.
     """
+    spark = edges.sparkSession
+    root = work_dir(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    current = _symmetric(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        rewired = _small_star(_large_star(current, hot_rows), hot_rows).checkpoint()
+    current = written(_symmetric(edges), "round=0")
+    for round_no in range(1, MAX_ROUNDS + 1):
+        large = written(_large_star(current, hot_rows), f"round={round_no}/large")
+        rewired = written(_small_star(large, hot_rows), f"round={round_no}/small")
         changed = rewired.exceptAll(current).limit(1).count() + current.exceptAll(rewired).limit(1).count()
         current = rewired
         if changed == 0:

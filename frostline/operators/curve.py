@@ -124,9 +124,8 @@ def attach_segment(df: DataFrame, value: str, index: CurveIndex, prefix: str) ->
     probe = df.withColumns({clamped: index.clamp(F.col(value))})
     probe = probe.withColumn(bin_col, index.bin_of(F.col(clamped)))
     seg = index.segments.select(*[F.col(c).alias(f"{prefix}_{c}") for c in index.segments.columns])
-    condition = ((probe[bin_col] == seg[f"{prefix}_bin"])
-                 & (seg[f"{prefix}_lo"] <= probe[clamped])
-                 & ((probe[clamped] < seg[f"{prefix}_hi"]) | seg[f"{prefix}_hi"].isNull()))
+    value, lo, hi = F.col(clamped), F.col(f"{prefix}_lo"), F.col(f"{prefix}_hi")
+    condition = (F.col(bin_col) == F.col(f"{prefix}_bin")) & (lo <= value) & ((value < hi) | hi.isNull())
     return probe.join(index._small(seg), condition, "left").drop(bin_col, f"{prefix}_bin")
 
 

@@ -40,16 +40,22 @@ def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], value
         *[F.col(v).alias(hot_value[v]) for v in value_cols],
         F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("long").alias("__buckets"),
     )
+    cold_key = {k: f"__cold_key_{i}" for i, k in enumerate(keys)}
     cold = groups.where(F.col(count_col) <= hot_rows).select(
-        *keys, *value_cols, F.lit(0).cast("long").alias("__salt"))
+        *[F.col(k).alias(cold_key[k]) for k in keys], *value_cols, F.lit(0).cast("long").alias("__cold_salt"))
 
-    condition = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(hot[hot_key[k]]) for k in keys])
+    # Keys of both small sides are renamed, so plain column names are unambiguous even
+    # when ``groups`` was derived from ``rows``.
+    condition = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(hot_key[k])) for k in keys])
     tagged = rows.join(F.broadcast(hot), condition, "left").drop(*hot_key.values())
     spread = F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), F.col("__buckets"))
     tagged = tagged.withColumn("__salt", F.when(F.col("__buckets").isNotNull(), spread)
                                .otherwise(F.lit(0)).cast("long"))
 
-    joined = tagged.join(cold, [*keys, "__salt"], "left")
+    # Null-safe on both sides keeps the two branches over ``groups`` identical below
+    # their filters, so the aggregation feeding them is computed once and reused.
+    cold_condition = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(cold_key[k])) for k in keys])
+    joined = tagged.join(cold, cold_condition & (F.col("__salt") == F.col("__cold_salt")), "left")
     merged = {v: F.coalesce(F.col(hot_value[v]), F.col(v)) for v in value_cols}
     return joined.select(*[F.col(c) for c in row_columns],
                          *[merged[v].alias(v) for v in value_cols])

@@ -86,7 +86,7 @@ def key_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     problem = (F.when(k.isNull() | (k == ""), "missing")
                .when(k.isin("NULL", "Not Available"), "marker")
                .when(padded(k), "white_space")
-               .when(~key_revision(k).rlike("^[A-Z]$"), "revision"))
+               .when(~key_revision(k).rlike("^[A-Z]\\z"), "revision"))
     return (parts[0].unionByName(parts[1]).withColumn("problem", problem)
             .where(F.col("problem").isNotNull()))
 
@@ -94,7 +94,7 @@ def key_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zip_code_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zip codes surviving marker blanking that are not exactly five digits, with row counts."""
     rows = _normalised_both(spark, tables_dir, ("zip_code",))
-    return (rows.where(F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike("^[0-9]{5}$"))
+    return (rows.where(F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike("^[0-9]{5}\\z"))
             .groupBy("feed", "zip_code").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -272,8 +272,8 @@ def cross_feed_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def climate_zone_number(c) -> Column:
     """Climate zone 1 to 16 from plain digits ('7', '07') or 'CZ' and two digits; else null."""
     text = F.col(c) if isinstance(c, str) else c
-    digits = (F.when(text.rlike("^[0-9]{1,9}$"), text)
-              .when(text.rlike("^CZ[0-9]{2}$"), F.substring(text, 3, 2)))
+    digits = (F.when(text.rlike("^[0-9]{1,9}\\z"), text)
+              .when(text.rlike("^CZ[0-9]{2}\\z"), F.substring(text, 3, 2)))
     zone = digits.cast("int")
     return F.when((zone >= 1) & (zone <= 16), zone)
 
@@ -290,8 +290,8 @@ def climate_zone_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inspection_date(c) -> Column:
     """An inspection date written 'YYYY-MM-DD' or 'MM/DD/YYYY' that is a real calendar date; else null."""
     text = F.col(c) if isinstance(c, str) else c
-    return (F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-            .when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "MM/dd/yyyy")))
+    return (F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(text, "yyyy-MM-dd"))
+            .when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z"), F.try_to_date(text, "MM/dd/yyyy")))
 
 
 def inspection_to_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,7 +379,7 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -
         F.min_by(F.col("__wanted") - (F.col("__through") - F.col("__in_bucket")), "__bucket").alias("__take")))
 
     placed = keyed.join(boundary.withColumnRenamed("agency", "__agency"),
-                        keyed["agency"].eqNullSafe(F.col("__agency")), "inner").drop("__agency")
+                        F.col("agency").eqNullSafe(F.col("__agency")), "inner").drop("__agency")
     inside = placed.where(F.col("__bucket") < F.col("__last_bucket"))
     edge = placed.where(F.col("__bucket") == F.col("__last_bucket"))
     order = Window.partitionBy("agency", "__bucket").orderBy("__key", "delivery_file", "line_no", "__copy")

@@ -21,12 +21,14 @@ def _blank(column: str, markers) -> str:
     return f"CASE WHEN {column} IN ({_quoted(markers)}) THEN NULL ELSE {column} END"
 
 
-def normalised_select(spec: FeedSpec, table: str | None = None, extra: str = "") -> str:
-    """SELECT of one feed with markers blanked and the fallback applied."""
+def normalised_select(spec: FeedSpec, table: str | None = None, extra: str = "", as_delivered: tuple = ()) -> str:
+    """SELECT of one feed with markers blanked and the fallback applied; columns named
+    in ``as_delivered`` are left as delivered."""
     table = table or f"inspection_feed_{spec.name.lower()}"
     exprs = {}
     for c in spec.raw_columns:
         markers = BOTH_MARKERS if c in spec.both_markers else NA_MARKERS if c in spec.na_markers else None
+        markers = None if c in as_delivered else markers
         exprs[c] = _blank(c, markers) if markers else c
     if spec.fallback:
         target, fallback = spec.fallback
@@ -50,7 +52,7 @@ def current_select(normalised_cte: str) -> str:
 
 
 def parse_sql(column: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({column}), '{DECIMAL_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match(trim({column}), '{DECIMAL_PATTERN[1:-2]}') "
             f"THEN CAST(trim({column}) AS DOUBLE) END")
 
 

@@ -101,17 +101,20 @@ def current_revisions_table(spark: SparkSession, run: StreamRun) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def run_expected_temperatures(streams: dict, index: CurveIndex, run: StreamRun) -> None:
-    """Append each arriving supported row with its two expected temperatures (stream-static join)."""
+    """Append each arriving supported row with its two expected temperatures (stream-static
+    join); the registration number is kept as delivered."""
     parts = []
     for name, stream in streams.items():
         spec = FEED_A if name == "A" else FEED_B
-        rows = supported(normalise_feed(stream, spec)).withColumns({
+        delivered = stream.withColumn("__delivered_key", F.col("registration_number"))
+        rows = supported(normalise_feed(delivered, spec)).withColumns({
             "__liquid": adjusted_reading("liquid_pressure", "refrigerant"),
             "__suction": adjusted_reading("suction_pressure", "refrigerant"),
         })
         rows = lookup_temperature(rows, "__liquid", index, "condenser_desired_temperature")
         rows = lookup_temperature(rows, "__suction", index, "evaporator_desired_temperature")
-        parts.append(rows.select(F.lit(name).alias("feed"), "delivery_file", "line_no", "registration_number",
+        parts.append(rows.select(F.lit(name).alias("feed"), "delivery_file", "line_no",
+                                 F.col("__delivered_key").alias("registration_number"),
                                  "condenser_desired_temperature", "evaporator_desired_temperature"))
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     _run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", run.output), run)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.feeds import FEED_A, FEED_B
 from frostline.plans.enrichment import curve_index
-from frostline.plans.sql_fragments import KNOTS_CTE, REVISION, STEM, enriched_select, feed_ctes
+from frostline.plans.sql_fragments import KNOTS_CTE, REVISION, STEM, enriched_select, feed_ctes, normalised_select
 from frostline.session import work_dir
 from frostline.streaming import feeds, late_revisions
 
@@ -76,8 +76,11 @@ STREAM_CURRENT_REVISIONS_SQL = (
     f"count(*) AS n_rows, min(received_at) AS first_received_at, max(received_at) AS last_received_at "
     f"FROM keys k JOIN m ON k.feed = m.feed AND k.stem = m.stem GROUP BY k.feed, k.stem, m.mr")
 
+_DELIVERED_KEYS = (f"norm_a AS ({normalised_select(FEED_A, as_delivered=('registration_number',))}), "
+                   f"norm_b AS ({normalised_select(FEED_B, as_delivered=('registration_number',))})")
+
 STREAM_EXPECTED_TEMPERATURES_SQL = (
-    f"WITH {feed_ctes()}, {KNOTS_CTE}, ea AS ({enriched_select(FEED_A, 'norm_a')}), "
+    f"WITH {_DELIVERED_KEYS}, {KNOTS_CTE}, ea AS ({enriched_select(FEED_A, 'norm_a')}), "
     f"eb AS ({enriched_select(FEED_B, 'norm_b')}) "
     f"SELECT 'A' AS feed, delivery_file, line_no, registration_number, condenser_desired_temperature, "
     f"evaporator_desired_temperature FROM ea UNION ALL SELECT 'B', delivery_file, line_no, registration_number, "
