@@ -120,7 +120,7 @@ def build_curve_index(curve: DataFrame, x: str = "pressure_liquid_psig", y: str
 def attach_segment(df: DataFrame, value: str, index: CurveIndex, prefix: str) -> DataFrame:
     """Attach ``{prefix}_lo``, ``{prefix}_hi``, ``{prefix}_at_lo`` and ``{prefix}_between``
     of the segment holding the clamped ``value``; all null when the value is null."""
-    clamped, bin_col = f"{prefix}_clamped", f"{prefix}_bin"
+    clamped, bin_col = f"{prefix}_clamped", f"{prefix}_probe_bin"
     probe = df.withColumns({clamped: index.clamp(F.col(value))})
     probe = probe.withColumn(bin_col, index.bin_of(F.col(clamped)))
     seg = index.segments.select(*[F.col(c).alias(f"{prefix}_{c}") for c in index.segments.columns])
