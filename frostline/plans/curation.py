@@ -133,7 +133,7 @@ def current_rows_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 CURRENT_ROWS_A_SQL = f"WITH {feed_ctes()} SELECT {curated_columns(FEED_A)} FROM cur_a"

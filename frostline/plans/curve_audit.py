@@ -162,7 +162,7 @@ def curve_monotone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 _READINGS_CTE = (

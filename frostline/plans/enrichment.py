@@ -75,7 +75,7 @@ def expected_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 ENRICHED_A_SQL = f"WITH {published_ctes()} SELECT * FROM enr_a"

@@ -186,7 +186,7 @@ def merge_deliveries_into_curated(spark: SparkSession, tables_dir: str, days_per
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 # After all deliveries the clean table is the batch curation of both feeds.

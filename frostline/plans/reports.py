@@ -388,7 +388,7 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 def _union_feeds(template: str) -> str:

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what each job returns.
+"""Building blocks of the SQL statements that state what each job returns.
 
-The reference statements are written for DuckDB over the landed tables
+The statements are written for DuckDB over the landed tables
 registered as views under their table names. They use a different form from
 the Spark plans on purpose: current rows by aggregate-and-join rather than by
 the salted group join, and the curve lookup by correlated ``max``/``min``
@@ -95,7 +95,7 @@ def enriched_select(spec: FeedSpec, current_cte: str) -> str:
 
 
 def feed_ctes() -> str:
-    """CTEs norm_a, norm_b, cur_a, cur_b shared by many reference statements."""
+    """CTEs norm_a, norm_b, cur_a, cur_b shared by many of the statements."""
     return (f"norm_a AS ({normalised_select(FEED_A)}), norm_b AS ({normalised_select(FEED_B)}), "
             f"cur_a AS ({current_select('norm_a')}), cur_b AS ({current_select('norm_b')})")
 

@@ -62,7 +62,7 @@ def stream_late_revision_alerts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # ---------------------------------------------------------------------------
 
 _KEYS = (f"{feed_ctes()}, keys AS (SELECT 'A' AS feed, delivery_file, line_no, registration_number, received_at, "

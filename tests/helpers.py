@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare results as bags."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare results as bags."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Curation, enrichment and publishing against reference SQL run in DuckDB."""
+"""Curation, enrichment and publishing against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -25,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_matches_expected_sql(spark, data_root, query, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_bag(query(spark, tables), duck(sql, tables))

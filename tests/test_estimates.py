@@ -1,4 +1,4 @@
-"""Estimates within their stated allowances, exact answers against reference SQL."""
+"""Estimates within their stated allowances, exact answers against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ EXACT = [
 
 @pytest.mark.parametrize("query,sql", EXACT, ids=[q.__name__ for q, _ in EXACT])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_matches_expected_sql(spark, data_root, query, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_bag(query(spark, tables), duck(sql, tables), digits=5)
 

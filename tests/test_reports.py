@@ -1,4 +1,4 @@
-"""Reports against reference SQL, plus the laws of the random audit sample."""
+"""Reports against expected-result SQL, plus the laws of the random audit sample."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_matches_expected_sql(spark, data_root, query, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_bag(query(spark, tables), duck(sql, tables))
 

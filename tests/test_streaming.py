@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against reference SQL, and resuming after a stop."""
+"""Streaming jobs: final results against expected-result SQL, and resuming after a stop."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_matches_expected_sql(spark, data_root, query, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_bag(query(spark, tables), duck(sql, tables))
 
