@@ -12,13 +12,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (coalescing small shuffle
-# partitions, splitting skewed join partitions) and UTC as the session time zone,
-# so that landing days and months are UTC calendar units.
+# Settings the jobs are tuned for: adaptive execution (coalescing small shuffle
+# partitions towards 128 MB, splitting skewed join partitions), streaming state in
+# RocksDB so that large state (one key per delivered line when dropping repeated
+# landings) lives on local disk rather than the heap, and UTC as the session time
+# zone. Date logic does not depend on the time zone; it only makes shown times UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
