@@ -41,8 +41,12 @@ def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], value
         F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("long").alias("__buckets"),
     )
     cold_key = {k: f"__cold_key_{i}" for i, k in enumerate(keys)}
+    # The cold salt is zero computed from the data, not the literal 0: a literal is
+    # folded into a one-sided filter, the join would be keyed on the group key alone,
+    # and every row of a hot group would meet in one task again.
+    zero = (F.col(count_col) - F.col(count_col)).cast("long")
     cold = groups.where(F.col(count_col) <= hot_rows).select(
-        *[F.col(k).alias(cold_key[k]) for k in keys], *value_cols, F.lit(0).cast("long").alias("__cold_salt"))
+        *[F.col(k).alias(cold_key[k]) for k in keys], *value_cols, zero.alias("__cold_salt"))
 
     # Keys of both small sides are renamed, so plain column names are unambiguous even
     # when ``groups`` was derived from ``rows``.
