@@ -30,12 +30,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "frostline",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "frostline",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Build (or reuse) a session with the settings the jobs assume. ``master=None``
+    leaves the master to spark-submit; ``shuffle_partitions=None`` keeps the cluster's."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
