@@ -26,7 +26,7 @@ def _closed(text):
         return False
 
 
-def brute_force(tables_dir):
+def brute_force(tables_dir, with_bad=False):
     lines = duckdb.sql(f"SELECT file_name, line_no, line FROM '{tables_dir}/feed_files.parquet'").fetchall()
     files = {}
     for name, no, line in lines:
@@ -34,22 +34,24 @@ def brute_force(tables_dir):
         if no == 1 and text.startswith("﻿"):
             text = text[1:]
         files.setdefault(name, []).append((no, text, line))
-    scanned, report = [], []
+    scanned, report, bad = [], [], []
     for name, rows in files.items():
-        header = next(csv.reader([dict((n, t) for n, t, _ in rows)[1]]))
+        header = next(csv.reader([dict((n, t) for n, t, _raw in rows)[1]]))
         provider = "A" if header[0] == "Registration_full" else "B"
         counts = Counter()
-        for no, text, _ in rows:
+        for no, text, raw in rows:
             if no == 1:
                 continue
             if text == "":
                 counts["blank"] += 1
             elif not _closed(text):
                 counts["bad_quote"] += 1
+                bad.append((name, no, raw, "bad_quote"))
             else:
                 fields = next(csv.reader([text]))
                 if len(fields) != len(header):
                     counts["bad_width"] += 1
+                    bad.append((name, no, raw, "bad_width"))
                     continue
                 counts["data"] += 1
                 values = {MAPPING[provider].get(h): (v if v != "" else None) for h, v in zip(header, fields)}
@@ -57,6 +59,8 @@ def brute_force(tables_dir):
         ok = all(h in header for h in REQUIRED[provider])
         report.append((name, provider, ok, len(rows), counts["blank"], counts["bad_quote"], counts["bad_width"],
                        counts["data"]))
+    if with_bad:
+        return Counter(scanned), Counter(report), Counter(bad)
     return Counter(scanned), Counter(report)
 
 
@@ -94,3 +98,31 @@ def test_known_registration_check_is_exact(spark, odd):
     assert got["registration_number"].is_unique
     for key, flag in zip(got["registration_number"], got["probably_known"]):
         assert flag == (key in known)
+
+
+def test_quarantine_matches_python_csv(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    _, _, bad = brute_force(tables, with_bad=True)
+    got = deliveries.feed_file_quarantine(spark, tables).toPandas()
+    assert len(bad) > 0 and rows_of(got, got.columns) == bad
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publish_from_raw_files_matches_sql_over_python_parsed_feeds(spark, data_root, scale):
+    import pandas as pd
+
+    from frostline.plans import enrichment as enr
+    tables = f"{data_root}/{scale}"
+    scanned, _ = brute_force(tables)
+    columns = ["file_name", "line_no", "provider", *delivery_files.SCANNED_COLUMNS]
+    rows = pd.DataFrame([r for r, n in scanned.items() for _ in range(n)], columns=columns)
+    con = duckdb.connect()
+    con.register("scanned", rows)
+    con.execute(f"CREATE VIEW pt_curve AS SELECT * FROM read_parquet('{tables}/pt_curve.parquet')")
+    for spec in (FEED_A, FEED_B):
+        cols = ", ".join(list(spec.raw_columns) + list(spec.extra_columns))
+        con.execute(f"CREATE VIEW inspection_feed_{spec.name.lower()} AS SELECT file_name AS delivery_file, line_no, "
+                    f"CAST(NULL AS TIMESTAMP) AS received_at, {cols} FROM scanned WHERE provider = '{spec.name}'")
+    expected = con.execute(enr.PUBLISHED_SQL).fetchdf()
+    from helpers import assert_same_bag
+    assert_same_bag(deliveries.publish_from_raw_files(spark, tables), expected)
