@@ -139,13 +139,13 @@ def current_rows_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 CURRENT_ROWS_A_SQL = f"WITH {feed_ctes()} SELECT {curated_columns(FEED_A)} FROM cur_a"
 CURRENT_ROWS_B_SQL = f"WITH {feed_ctes()} SELECT {curated_columns(FEED_B)} FROM cur_b"
 
-_TAGGED = ", ".join(TAGGED_COLUMNS[1:])
+TAGGED_SQL_COLUMNS = ", ".join(TAGGED_COLUMNS[1:])
 
 SUPERSEDED_ROWS_SQL = (
     f"WITH {feed_ctes()} "
-    f"SELECT 'A' AS feed, * FROM (SELECT {_TAGGED} FROM norm_a EXCEPT ALL SELECT {_TAGGED} FROM cur_a) "
+    f"SELECT 'A' AS feed, * FROM (SELECT {TAGGED_SQL_COLUMNS} FROM norm_a EXCEPT ALL SELECT {TAGGED_SQL_COLUMNS} FROM cur_a) "
     f"UNION ALL "
-    f"SELECT 'B' AS feed, * FROM (SELECT {_TAGGED} FROM norm_b EXCEPT ALL SELECT {_TAGGED} FROM cur_b)")
+    f"SELECT 'B' AS feed, * FROM (SELECT {TAGGED_SQL_COLUMNS} FROM norm_b EXCEPT ALL SELECT {TAGGED_SQL_COLUMNS} FROM cur_b)")
 
 _FAMILY_KEYS = (
     f"{feed_ctes()}, keys AS (SELECT 'A' AS feed, registration_number FROM norm_a "
@@ -169,4 +169,4 @@ CURRENT_ROWS_AS_OF_SQL = (
     f"WITH norm_a AS ({normalised_select(FEED_A, extra=_AS_OF_FILTER)}), "
     f"norm_b AS ({normalised_select(FEED_B, extra=_AS_OF_FILTER)}), "
     f"cur_a AS ({current_select('norm_a')}), cur_b AS ({current_select('norm_b')}) "
-    f"SELECT 'A' AS feed, {_TAGGED} FROM cur_a UNION ALL SELECT 'B' AS feed, {_TAGGED} FROM cur_b")
+    f"SELECT 'A' AS feed, {TAGGED_SQL_COLUMNS} FROM cur_a UNION ALL SELECT 'B' AS feed, {TAGGED_SQL_COLUMNS} FROM cur_b")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from frostline.feeds import FEED_A, FEED_B
 from frostline.functions.columns import key_revision, key_stem, utc_date
 from frostline.operators.skew import HOT_GROUP_ROWS, join_group_values
-from frostline.plans.curation import _TAGGED, SUPERSEDED_ROWS_SQL, TAGGED_COLUMNS, normalised
+from frostline.plans.curation import TAGGED_SQL_COLUMNS, SUPERSEDED_ROWS_SQL, TAGGED_COLUMNS, normalised
 from frostline.plans.sql_fragments import feed_ctes
 from frostline.session import work_dir
 from frostline.sources.tables import read_feed
@@ -190,7 +190,7 @@ def merge_deliveries_into_curated(spark: SparkSession, tables_dir: str, days_per
 # ---------------------------------------------------------------------------
 
 # After all deliveries the clean table is the batch curation of both feeds.
-RESUMED_CLEAN_SQL = (f"WITH {feed_ctes()} SELECT 'A' AS feed, {_TAGGED} FROM cur_a "
-                     f"UNION ALL SELECT 'B' AS feed, {_TAGGED} FROM cur_b")
+RESUMED_CLEAN_SQL = (f"WITH {feed_ctes()} SELECT 'A' AS feed, {TAGGED_SQL_COLUMNS} FROM cur_a "
+                     f"UNION ALL SELECT 'B' AS feed, {TAGGED_SQL_COLUMNS} FROM cur_b")
 # After the last day the error table is what batch curation sets aside.
 MERGED_ERRORS_SQL = SUPERSEDED_ROWS_SQL

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.feeds import FEED_A, FEED_B, READINGS, SUPPORTED_REFRIGERANTS
+from frostline.feeds import READINGS, SUPPORTED_REFRIGERANTS
 from frostline.functions.columns import adjusted_reading, parse_decimal
 from frostline.operators.curve import build_curve_index, lookup_temperature
 from frostline.plans.curation import TAGGED_COLUMNS, flagged_both

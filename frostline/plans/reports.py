@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.feeds import BOTH_MARKERS, FEED_A, FEED_B, NA_MARKERS, READINGS, SUPPORTED_REFRIGERANTS, FeedSpec
-from frostline.functions.columns import (blank_markers, fold_company_name, fold_refrigerant, key_revision, key_stem,
-                                         padded, parse_decimal, utc_date)
+from frostline.feeds import FEED_A, FEED_B, READINGS, SUPPORTED_REFRIGERANTS, FeedSpec
+from frostline.functions.columns import (fold_company_name, fold_refrigerant, key_revision, key_stem, padded,
+                                         parse_decimal, utc_date)
 from frostline.plans.curation import TAGGED_COLUMNS, current_rows, flagged_both, read_normalised
 from frostline.plans.enrichment import curve_index, enriched_feed, publish, published
-from frostline.plans.sql_fragments import (REVISION, STEM, curated_columns, feed_ctes, parse_sql, published_ctes)
+from frostline.plans.sql_fragments import REVISION, STEM, feed_ctes, parse_sql, published_ctes
 from frostline.sources.tables import read_feed
 
 SUPPORTED = list(SUPPORTED_REFRIGERANTS)

@@ -8,8 +8,8 @@ from helpers import assert_same_bag, duck
 
 def test_resume_curation_equals_batch_curation(spark, odd):
     got = incremental.resume_curation_after_stop(spark, odd)
-    expected = duck(f"WITH {curation.feed_ctes()} SELECT 'A' AS feed, {curation._TAGGED} FROM cur_a "
-                    f"UNION ALL SELECT 'B' AS feed, {curation._TAGGED} FROM cur_b", odd)
+    expected = duck(f"WITH {curation.feed_ctes()} SELECT 'A' AS feed, {curation.TAGGED_SQL_COLUMNS} FROM cur_a "
+                    f"UNION ALL SELECT 'B' AS feed, {curation.TAGGED_SQL_COLUMNS} FROM cur_b", odd)
     assert_same_bag(got, expected)
 
 
@@ -47,5 +47,5 @@ def test_state_after_a_day_matches_batch_curation_of_rows_so_far(spark, odd, scr
     sql = (f"WITH norm_a AS ({curation.normalised_select(curation.FEED_A, extra=cutoff)}), "
            f"norm_b AS ({curation.normalised_select(curation.FEED_B, extra=cutoff)}), "
            f"cur_a AS ({curation.current_select('norm_a')}), cur_b AS ({curation.current_select('norm_b')}) "
-           f"SELECT 'A' AS feed, {curation._TAGGED} FROM cur_a UNION ALL SELECT 'B', {curation._TAGGED} FROM cur_b")
+           f"SELECT 'A' AS feed, {curation.TAGGED_SQL_COLUMNS} FROM cur_a UNION ALL SELECT 'B', {curation.TAGGED_SQL_COLUMNS} FROM cur_b")
     assert_same_bag(state.clean(), duck(sql, odd))
