@@ -118,6 +118,20 @@ class ArrivalCuration:
         return self._with_error_at(stored, self._landings(through)).where(
             F.col("error_at").isNull()).select(*TAGGED_COLUMNS)
 
+    def clean_as_of(self, arrival: int) -> DataFrame:
+        """The clean table as it stood right after ``arrival`` was applied."""
+        through = self.applied_through
+        if through is None or arrival > through:
+            raise ValueError(f"arrival {arrival} has not been applied")
+        stored = self.spark.read.parquet(f"{self.root}/rows").where(F.col("arrival") <= arrival)
+        moved = self._with_error_at(stored, self._landings(through))
+        return moved.where(F.col("error_at").isNull() | (F.col("error_at") > arrival)).select(*TAGGED_COLUMNS)
+
+    def errors_as_of(self, arrival: int) -> DataFrame:
+        """The error table as it stood right after ``arrival`` was applied."""
+        return (self.spark.read.parquet(f"{self.root}/errors").where(F.col("error_at") <= arrival)
+                .select(*TAGGED_COLUMNS))
+
     def errors(self) -> DataFrame:
         """Rows moved to the error table up to the saved progress."""
         through = self.applied_through

@@ -49,3 +49,17 @@ def test_state_after_a_day_matches_batch_curation_of_rows_so_far(spark, odd, scr
            f"cur_a AS ({curation.current_select('norm_a')}), cur_b AS ({curation.current_select('norm_b')}) "
            f"SELECT 'A' AS feed, {curation.TAGGED_SQL_COLUMNS} FROM cur_a UNION ALL SELECT 'B', {curation.TAGGED_SQL_COLUMNS} FROM cur_b")
     assert_same_bag(state.clean(), duck(sql, odd))
+
+
+def test_time_travel_by_day_matches_applying_up_to_that_day(spark, odd, scratch_dir):
+    rows = incremental.tagged_arrivals(spark, odd, incremental.landing_day())
+    lo = rows.agg({"arrival": "min"}).first()[0]
+    full = incremental.ArrivalCuration(spark, f"{scratch_dir}/full")
+    incremental.run_in_steps(full, rows, step=10_000)
+    partial = incremental.ArrivalCuration(spark, f"{scratch_dir}/partial")
+    partial.apply(rows, lo + 150)
+    from helpers import rows_of
+    a, b = full.clean_as_of(lo + 150).toPandas(), partial.clean().toPandas()
+    assert rows_of(a, a.columns) == rows_of(b, b.columns)
+    a, b = full.errors_as_of(lo + 150).toPandas(), partial.errors().toPandas()
+    assert rows_of(a, a.columns) == rows_of(b, b.columns)
