@@ -32,7 +32,7 @@ def union_find(edges):
 def test_components_of_random_graphs(spark):
     rng = random.Random(3)
     for trial in range(3):
-        # A long chain, a hub and scattered random edges.
+        # Made-up graphs for the test: a long chain, a hub and scattered random edges.
         edges = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(0, 60)]
         edges += [("hub", f"h{i:03d}") for i in range(50)]
         edges += [(f"r{rng.randrange(80)}", f"r{rng.randrange(80)}") for _ in range(60)]

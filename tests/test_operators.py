@@ -15,11 +15,13 @@ from frostline.sources.provider_csv import read_provider_csv
 from frostline.sources.tables import read_feed
 from helpers import rows_of
 
+# A made-up curve for the test; 200 is written two ways and carries two temperatures.
 CURVE = [("50.0", "10"), ("100.0", "30"), ("110.0", "36"), ("120.0", "40"), ("200.0", "70"), ("200", "74"),
          ("300.0", "96"), ("400.0", "116")]
 
 
 def test_revision_rules(spark):
+    # Made-up registration numbers for the test.
     keys = ["X1A", "X1a", "X9", "X10", "Y1A", "Y1B", "Y1B", None, "Z ", "Z"]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "registration_number string, i int")
     flags = dict(revisions.flag_current(df).select("i", "is_current").collect())
