@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from frostline.feeds import FEED_A, FEED_B, READINGS, SUPPORTED_REFRIGERANTS, FeedSpec
 from frostline.functions.columns import (fold_company_name, fold_refrigerant, key_revision, key_stem, padded,
                                          parse_decimal, utc_date)
+from frostline.operators.skew import join_group_values
 from frostline.plans.curation import TAGGED_COLUMNS, current_rows, flagged_both, read_normalised
 from frostline.plans.enrichment import curve_index, enriched_feed, publish, published
 from frostline.plans.sql_fragments import REVISION, STEM, feed_ctes, parse_sql, published_ctes
@@ -376,10 +377,10 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -
     })
     boundary = (counts.where(F.col("__through") >= F.col("__wanted")).groupBy("agency").agg(
         F.min("__bucket").alias("__last_bucket"),
-        F.min_by(F.col("__wanted") - (F.col("__through") - F.col("__in_bucket")), "__bucket").alias("__take")))
-
-    placed = keyed.join(boundary.withColumnRenamed("agency", "__agency"),
-                        F.col("agency").eqNullSafe(F.col("__agency")), "inner").drop("__agency")
+        F.min_by(F.col("__wanted") - (F.col("__through") - F.col("__in_bucket")), "__bucket").alias("__take"),
+        F.max("__through").alias("__rows")))
+    # An agency may hold a large share of all rows: attach its boundary with the salted group join.
+    placed = join_group_values(keyed, boundary, ["agency"], ["__last_bucket", "__take"], "__rows")
     inside = placed.where(F.col("__bucket") < F.col("__last_bucket"))
     edge = placed.where(F.col("__bucket") == F.col("__last_bucket"))
     order = Window.partitionBy("agency", "__bucket").orderBy("__key", "delivery_file", "line_no", "__copy")
@@ -583,7 +584,10 @@ def installer_rater_components(spark: SparkSession, tables_dir: str) -> DataFram
                      F.concat(F.lit("rater:"), "rater").alias("v")).distinct())
     labels = connected_components(pairs)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    # One component often holds most companies: attach sizes with the salted group join.
+    sized = join_group_values(labels, sizes.withColumn("__n", F.col("component_size")), ["component"],
+                              ["component_size"], "__n")
     role = F.substring_index("node", ":", 1)
-    return labels.join(sizes, "component").select(
+    return sized.select(
         role.alias("role"), F.expr("substring(node, length(substring_index(node, ':', 1)) + 2)").alias("name"),
         "component", "component_size")
