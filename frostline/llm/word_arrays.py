@@ -32,6 +32,11 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray  # running polynomial sums over the bytes
+
+    def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte spans; equal bytes (apart from A-Z and a-z) give equal hashes."""
+        return span_hashes(self.sums, starts, ends)
 
 
 _powers: dict[int, np.ndarray] = {}
@@ -55,6 +60,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = (sums[ends] - sums[starts]) * _powers_of(INVERSE, len(sums))[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def find_words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     n = len(data)
     inside = ~SPACE[data]
@@ -64,9 +74,7 @@ def find_words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     ends = np.flatnonzero(inside & (border[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_VALUE[data] * _powers_of(BASE, n)[:n], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers_of(INVERSE, n)[:n][starts]
-    return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts),
-                 mix(hashes + (ends - starts).astype(np.uint64)))
+    return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts), span_hashes(sums, starts, ends), sums)
 
 
 def word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
