@@ -6,8 +6,8 @@ whole corpus instead of once per occurrence:
 1. Documents are split into words (pre-tokens) by the vocabulary's split pattern.
    Documents are taken in chunks; a chunk keeps its list of distinct words and, per
    document, the sequence of positions in that list.
-2. The chunks' word lists are exploded and shuffled by word, which brings every
-   occurrence of a word from all chunks together; the merges run once for it.
+2. The chunks' words are shuffled by their hash, which brings a word from all chunks
+   together; the merges run once for it.
 3. The token ids go back to the chunks by chunk number, and each document is
    reassembled by position.
 
@@ -28,24 +28,24 @@ stops decoding with an error.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import uuid
+import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.corpus import read_documents, written
+from frostline.llm.corpus import read_documents
 
 # The split pattern published with the rank files: contractions, letters, digits, other
 # signs (each with one leading space), and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 6_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -92,15 +92,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-CHUNKS = "chunk long, words array<string>, doc_ids array<long>, lengths array<int>, codes binary"
+def _pack_words(words: list[str]) -> bytes:
+    """Words in UTF-8, each followed by a byte that UTF-8 never uses."""
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(word.encode() + b"\xff" for word in words))
+
+
+def _unpack_words(packed: bytes) -> list[str]:
+    import zstandard
+
+    return [word.decode() for word in zstandard.ZstdDecompressor().decompress(packed).split(b"\xff")[:-1]]
 
 
-def _split(batches, chunk_chars: int):
-    """Cuts documents into words; one row per chunk of documents."""
+CHUNKS = "chunk long, doc_ids array<long>, lengths array<int>, codes binary, words array<binary>"
+
+
+def _split(batches, chunk_chars: int, parts: int):
+    """Cuts documents into words; one row per chunk of documents. A chunk's distinct words
+    are dealt to ``parts`` lists by their hash, and a word's code is its place in them."""
     import regex
 
     words_of = regex.compile(SPLIT_PATTERN).findall
-    number = TaskContext.get().partitionId() << 24
 
     class Positions(dict):
         def __missing__(self, word):
@@ -108,12 +121,21 @@ def _split(batches, chunk_chars: int):
             return position
 
     def row(positions, ids, codes):
-        nonlocal number
-        number += 1
+        words = list(positions)
+        part = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int64, len(words))
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(words), np.uint32)
+        place[order] = np.arange(len(words))
+        borders = np.searchsorted(part[order], np.arange(parts + 1))
+        lists = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(borders[:-1], borders[1:])]
+        packed = _pack(place[np.concatenate(codes)] if words else np.zeros(0, np.uint32))
+        # Named by its content, so that a repeated task gives the same chunk the same name.
+        name = hashlib.blake2b(packed + b"".join(lists), digest_size=8)
         return pa.RecordBatch.from_arrays([
-            pa.array([number - 1], pa.int64()), pa.array([list(positions)], pa.list_(pa.string())),
+            pa.array([int.from_bytes(name.digest(), "little", signed=True)], pa.int64()),
             pa.array([ids], pa.list_(pa.int64())), pa.array([[len(c) for c in codes]], pa.list_(pa.int32())),
-            pa.array([_pack(np.concatenate(codes))], pa.binary())], ["chunk", "words", "doc_ids", "lengths", "codes"])
+            pa.array([packed], pa.binary()), pa.array([lists], pa.list_(pa.binary()))],
+            ["chunk", "doc_ids", "lengths", "codes", "words"])
 
     positions, ids, codes, chars = Positions(), [], [], 0
     for batch in batches:
@@ -129,14 +151,30 @@ def _split(batches, chunk_chars: int):
         yield row(positions, ids, codes)
 
 
+def _word_lists(batches):
+    """One row per chunk and part."""
+    for batch in batches:
+        for chunk, lists in zip(batch["chunk"].to_pylist(), batch["words"].to_pylist()):
+            yield pa.RecordBatch.from_arrays([
+                pa.array([chunk] * len(lists), pa.int64()), pa.array(range(len(lists)), pa.int32()),
+                pa.array(lists, pa.binary())], ["chunk", "part", "words"])
+
+
 def _encode_words(batches, encode: _WordEncoder):
-    """Token ids of each row's word; equal words are neighbours and encoded once."""
+    """Token ids of the words in each list. All lists of a part are in one task, which
+    encodes a word when it meets it first."""
+    known: dict[str, np.ndarray] = {}
     for batch in batches:
-        distinct = pc.dictionary_encode(batch["word"])
-        ids = pa.array(encode(distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays(
-            [batch["chunk"], batch["position"], ids.take(distinct.indices)],
-            ["chunk", "position", "ids"])
+        lengths, ids = [], []
+        for packed in batch["words"].to_pylist():
+            words = _unpack_words(packed)
+            new = [word for word in words if word not in known]
+            known.update(zip(new, (np.array(i, np.uint32) for i in encode(new))))
+            tokens = [known[word] for word in words]
+            lengths.append(_pack(np.array([len(t) for t in tokens], np.uint32)))
+            ids.append(_pack(np.concatenate(tokens) if tokens else np.zeros(0, np.uint32)))
+        yield pa.RecordBatch.from_arrays([batch["chunk"], batch["part"], pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                                         ["chunk", "part", "lengths", "ids"])
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -146,35 +184,37 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
 
 
-def _reassemble(chunk: pa.Table, words: pa.Table) -> pa.Table:
-    """Documents of one chunk as token ids, from the ids of the chunk's words."""
-    word_ids = words["ids"].combine_chunks()
-    lengths, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    values = np.zeros(0, np.int32)
-    if len(words):
-        position = words["position"].to_numpy()
-        offsets = word_ids.offsets.to_numpy().astype(np.int64)
-        lengths[position], starts[position] = np.diff(offsets), offsets[:-1]
-        values = word_ids.values.to_numpy()
-    codes = _unpack(chunk["codes"][0].as_py())
-    per_word = lengths[codes]
-    tokens_before = np.concatenate([[0], np.cumsum(per_word)])
-    words_before = np.concatenate([[0], np.cumsum(chunk["lengths"].combine_chunks().flatten().to_numpy())])
-    ids = _gather(values, starts[codes], per_word)
-    return pa.table({"doc_id": chunk["doc_ids"].combine_chunks().flatten(),
-                     "ids": pa.ListArray.from_arrays(pa.array(tokens_before[words_before].astype(np.int32)),
-                                                     pa.array(ids.astype(np.int32)))})
+def _reassemble(chunks: pa.Table, words: pa.Table) -> pa.Table:
+    """Documents of a chunk as token ids, from the ids of the chunk's words."""
+    _, first = np.unique(words["part"].to_numpy(), return_index=True)
+    if not len(chunks) or not len(first):
+        raise RuntimeError("a chunk changed while it was encoded; store the documents as a table first")
+    words = words.take(first)
+    lengths = np.concatenate([_unpack(x) for x in words["lengths"].to_pylist()]).astype(np.int64)
+    values = np.concatenate([_unpack(x) for x in words["ids"].to_pylist()]).astype(np.int32)
+    starts = np.cumsum(lengths) - lengths
+    tables = []
+    for chunk in chunks.to_pylist():  # more than one only if all their texts are the same
+        codes = _unpack(chunk["codes"])
+        tokens_before = np.concatenate([[0], np.cumsum(lengths[codes])])
+        words_before = np.concatenate([[0], np.cumsum(chunk["lengths"], dtype=np.int64)])
+        tables.append(pa.table({
+            "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
+            "ids": pa.ListArray.from_arrays(pa.array(tokens_before[words_before], pa.int32()),
+                                            pa.array(_gather(values, starts[codes], lengths[codes])))}))
+    return pa.concat_tables(tables)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """(doc_id, ids): every document's token ids, as an array."""
-    encoder = _WordEncoder(documents.sparkSession, ranks)
-    chunks = written(documents.select("doc_id", "text").mapInArrow(lambda b: _split(b, chunk_chars), CHUNKS), "bpe-chunks")
-    words = chunks.select("chunk", F.posexplode("words").alias("position", "word"))
-    words = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        lambda b: _encode_words(b, encoder), "chunk long, position int, ids array<int>")
-    return (chunks.drop("words").groupBy("chunk").cogroup(words.groupBy("chunk"))
-            .applyInArrow(_reassemble, "doc_id long, ids array<int>"))
+    spark = documents.sparkSession
+    encoder, parts = _WordEncoder(spark, ranks), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both uses below read the same shuffle, so a document is cut into words once.
+    chunks = documents.select("doc_id", "text").mapInArrow(lambda b: _split(b, chunk_chars, parts), CHUNKS).repartition("chunk")
+    words = chunks.mapInArrow(_word_lists, "chunk long, part int, words binary").repartition("part").mapInArrow(
+        lambda b: _encode_words(b, encoder), "chunk long, part int, lengths binary, ids binary")
+    return chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(
+        _reassemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
