@@ -15,14 +15,14 @@ multiply from round to round).
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.operators.skew import HOT_GROUP_ROWS, join_group_values
 from frostline.session import work_dir
 
-MAX_ROUNDS = 200
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self-loops or repeats."""
@@ -70,15 +70,16 @@ def connected_components(edges: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> Da
 
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     current = written(_symmetric(edges), "round=0")
-    for round_no in range(1, MAX_ROUNDS + 1):
+    count = current.count()
+    for round_no in itertools.count(1):
         large = written(_large_star(current, hot_rows), f"round={round_no}/large")
         rewired = written(_small_star(large, hot_rows), f"round={round_no}/small")
-        changed = rewired.exceptAll(current).limit(1).count() + current.exceptAll(rewired).limit(1).count()
+        # Edges are distinct, so equally many edges of which none is new are the same edges.
+        before, count = count, rewired.count()
+        settled = count == before and rewired.join(current, ["u", "v"], "left_anti").isEmpty()
         current = rewired
-        if changed == 0:
+        if settled:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     pointer = current.groupBy("u").agg(F.min("v").alias("v"))
     labelled = nodes.join(pointer, nodes["node"] == pointer["u"], "left")
     return labelled.select("node", F.least(F.col("node"), F.coalesce("v", "node")).alias("component"))
