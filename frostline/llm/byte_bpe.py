@@ -39,6 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.llm.arrays import gather, pack, unpack
 from frostline.llm.corpus import read_documents
 
 # The split pattern published with the rank files: contractions, letters, digits, other
@@ -77,21 +78,6 @@ class _WordEncoder:
         return list(map(self.built[self.key].encode_ordinary, words))
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    """Word positions as compressed byte planes: high bytes are mostly zero."""
-    import zstandard
-
-    planes = np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    import zstandard
-
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def _pack_words(words: list[str]) -> bytes:
     """Words in UTF-8, each followed by a byte that UTF-8 never uses."""
     import zstandard
@@ -128,7 +114,7 @@ def _split(batches, chunk_chars: int, parts: int):
         place[order] = np.arange(len(words))
         borders = np.searchsorted(part[order], np.arange(parts + 1))
         lists = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(borders[:-1], borders[1:])]
-        packed = _pack(place[np.concatenate(codes)] if words else np.zeros(0, np.uint32))
+        packed = pack(place[np.concatenate(codes)] if words else np.zeros(0, np.uint32))
         # Named by its content, so that a repeated task gives the same chunk the same name.
         name = hashlib.blake2b(packed + b"".join(lists), digest_size=8)
         return pa.RecordBatch.from_arrays([
@@ -171,37 +157,30 @@ def _encode_words(batches, encode: _WordEncoder):
             new = [word for word in words if word not in known]
             known.update(zip(new, (np.array(i, np.uint32) for i in encode(new))))
             tokens = [known[word] for word in words]
-            lengths.append(_pack(np.array([len(t) for t in tokens], np.uint32)))
-            ids.append(_pack(np.concatenate(tokens) if tokens else np.zeros(0, np.uint32)))
+            lengths.append(pack(np.array([len(t) for t in tokens], np.uint32)))
+            ids.append(pack(np.concatenate(tokens) if tokens else np.zeros(0, np.uint32)))
         yield pa.RecordBatch.from_arrays([batch["chunk"], batch["part"], pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
                                          ["chunk", "part", "lengths", "ids"])
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices values[start:start + length], one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
-
-
 def _reassemble(chunks: pa.Table, words: pa.Table) -> pa.Table:
     """Documents of a chunk as token ids, from the ids of the chunk's words."""
     _, first = np.unique(words["part"].to_numpy(), return_index=True)
     if not len(chunks) or not len(first):
         raise RuntimeError("a chunk changed while it was encoded; store the documents as a table first")
     words = words.take(first)
-    lengths = np.concatenate([_unpack(x) for x in words["lengths"].to_pylist()]).astype(np.int64)
-    values = np.concatenate([_unpack(x) for x in words["ids"].to_pylist()]).astype(np.int32)
+    lengths = np.concatenate([unpack(x) for x in words["lengths"].to_pylist()]).astype(np.int64)
+    values = np.concatenate([unpack(x) for x in words["ids"].to_pylist()]).astype(np.int32)
     starts = np.cumsum(lengths) - lengths
     tables = []
     for chunk in chunks.to_pylist():  # more than one only if all their texts are the same
-        codes = _unpack(chunk["codes"])
+        codes = unpack(chunk["codes"])
         tokens_before = np.concatenate([[0], np.cumsum(lengths[codes])])
         words_before = np.concatenate([[0], np.cumsum(chunk["lengths"], dtype=np.int64)])
         tables.append(pa.table({
             "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
             "ids": pa.ListArray.from_arrays(pa.array(tokens_before[words_before], pa.int32()),
-                                            pa.array(_gather(values, starts[codes], lengths[codes])))}))
+                                            pa.array(gather(values, starts[codes], lengths[codes])))}))
     return pa.concat_tables(tables)
 
 
@@ -231,7 +210,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             ids = batch["ids"]
             flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [_gather(values, starts[part], lengths[part]).tobytes()
+            texts = [gather(values, starts[part], lengths[part]).tobytes()
                      for part in (flat[a:b] for a, b in zip(offsets[:-1], offsets[1:]))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [*batch.schema.names, "decoded"])
@@ -240,10 +219,15 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.mapInArrow(look_up, f"{schema}, decoded binary")
 
 
+def with_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, ids) with the number of tokens and digests of the ids and the decoded bytes."""
+    return decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the decoded bytes."""
     ranks = default_ranks()
-    return decode(encode(read_documents(spark, tables_dir), ranks), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_digests(encode(read_documents(spark, tables_dir), ranks), ranks).drop("ids")

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 BYTE_VALUE = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)[LOWER]
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -65,6 +66,16 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
+def core_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words without signs and digits around their letters; words
+    without letters stay as they are."""
+    letters = np.concatenate([np.flatnonzero(LETTER[words.data]), [len(words.data)]])
+    from_letter = np.searchsorted(letters, words.starts)
+    to_letter = np.searchsorted(letters, words.ends) - 1
+    has_letter = to_letter >= from_letter
+    return (np.where(has_letter, letters[from_letter], words.starts), np.where(has_letter, letters[to_letter] + 1, words.ends))
+
+
 def find_words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     n = len(data)
     inside = ~SPACE[data]
