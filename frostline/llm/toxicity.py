@@ -9,9 +9,9 @@ more likely toxic than not are the offending spans.
 Learning needs labelled words, but only documents are labelled. A word of a toxic
 document counts as toxic when documents containing it are toxic far more often than
 chance allows. Near copies would make any rare word look like that, so only one text of such
-a family is used. The fields and the calibration are fitted on a sample of at most
-``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean documents; every document is scored, over
-its whole text.
+a family is used. Words are counted, and the field and its calibration fitted, on samples of at
+most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean documents; every document is scored,
+over its whole text.
 
 Rules for odd input: a null or empty text has no words, no spans and the score of a text
 without any evidence; unlabelled documents are scored only; repeated rows are scored each
@@ -21,25 +21,26 @@ gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.corpus import read_documents
 from frostline.llm.quality import held_out
-from frostline.llm.word_arrays import Words, mix, word_slices
+from frostline.llm.word_arrays import Words, core_spans, mix, word_slices
 from frostline.sources.tables import read_table
 
-TOXIC_SAMPLE = 2_000
-CLEAN_SAMPLE = 3_000
+# Most labelled documents whose different words are counted, and whose texts teach the field.
+TOXIC_SAMPLE = (4_000, 1_200)
+CLEAN_SAMPLE = (12_000, 2_000)
 THRESHOLD = 0.5
 TABLE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes
-LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 MOSTLY = 0.75  # share of toxic texts among those with a toxic word
 DOUBT = 0.1
 STEPS = 100
@@ -48,12 +49,7 @@ ROW, WARM_UP = 256, 64
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per word, the hash of its core (without signs around it) and its feature numbers."""
-    letters = np.concatenate([np.flatnonzero(LETTER[words.data]), [len(words.data)]])
-    from_letter = np.searchsorted(letters, words.starts)
-    to_letter = np.searchsorted(letters, words.ends) - 1
-    has_letter = to_letter >= from_letter
-    starts = np.where(has_letter, letters[from_letter], words.starts)
-    ends = np.where(has_letter, letters[to_letter] + 1, words.ends)
+    starts, ends = core_spans(words)
     core = words.hash_spans(starts, ends)
     spans = [core] + [words.hash_spans(starts, np.minimum(starts + k, ends)) for k in BEGINNINGS]
     return core, np.stack([mix(h + np.uint64(k)) >> np.uint64(64 - TABLE_BITS) for k, h in enumerate(spans)], 1).astype(np.int32)
@@ -97,10 +93,12 @@ class ChainField:
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic."""
-        if not len(words.starts):
+        return self.tagged(word_features(words)[1], words.first)
+
+    def tagged(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        if not len(features):
             return np.zeros(0)
-        _, features = word_features(words)
-        return self.messages(self.bias + self.weights[features].sum(1), *_borders(words.first))[2]
+        return self.messages(self.bias + self.weights[features].sum(1), *_borders(first))[2]
 
 
 def _borders(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +123,8 @@ def fit_field(core: np.ndarray, features: np.ndarray, first: np.ndarray, toxic:
         scores = (model.bias + model.weights[features].sum(1))[word]
         forward, backward, p = model.messages(scores, opens, closes)
         a, b, moves = forward[:-1][inner], backward[1:][inner], np.exp(model.moves)
-        pairs = np.stack([np.full(len(a), moves[0, 0]), moves[0, 1] * b, moves[1, 0] * a, moves[1, 1] * a * b])
-        expected = (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
+        total = moves[0, 0] + moves[0, 1] * b + a * (moves[1, 0] + moves[1, 1] * b)
+        expected = moves * [[(1 / total).sum(), (b / total).sum()], [(a / total).sum(), (a * b / total).sum()]]
         wrong = toxic - p
         slopes = [np.bincount(flat, np.repeat(np.bincount(word, wrong, len(example)), features.shape[1]), 1 << TABLE_BITS)
                   - 0.05 * model.weights, np.array([wrong.sum()]), np.array([wrong[opens].sum()]),
@@ -139,20 +137,20 @@ def fit_field(core: np.ndarray, features: np.ndarray, first: np.ndarray, toxic:
     return model
 
 
-def label_words(core: np.ndarray, first: np.ndarray, toxic_text: np.ndarray) -> np.ndarray:
-    """Words of toxic texts that occur in toxic texts more often than chance would make
-    of any of so many words (a Chernoff bound on the binomial tail)."""
-    text = np.repeat(np.arange(len(toxic_text)), np.diff(first))
-    _, word = np.unique(core, return_inverse=True)
-    pairs = np.unique(word.astype(np.int64) * len(toxic_text) + text)
-    in_toxic = toxic_text[pairs % len(toxic_text)]
-    texts = np.bincount(pairs // len(toxic_text))
-    share = np.bincount(pairs[in_toxic] // len(toxic_text), minlength=len(texts)) / texts
-    chance = in_toxic.mean()
+def toxic_words(words: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Words (hashes, ascending) that occur in toxic texts more often than chance would make of
+    any of so many words (a Chernoff bound on the binomial tail). ``words`` has each text's
+    different words, ``weight`` how many texts each text stands for."""
+    known, word = np.unique(np.concatenate(words), return_inverse=True)
+    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    texts, bad = np.bincount(word), np.bincount(word, toxic[text])
+    chance = toxic[text].mean()
+    share = bad / texts
     with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = texts * (share * np.log(share / chance) + np.where(
+        surprise = texts * (np.where(share > 0, share * np.log(share / chance), 0) + np.where(
             share < 1, (1 - share) * np.log((1 - share) / (1 - chance)), 0))
-    return ((share >= MOSTLY) & (surprise > np.log(len(texts))))[word] & toxic_text[text]
+    mostly = np.bincount(word, (weight * toxic)[text]) >= MOSTLY * np.bincount(word, weight[text])
+    return known[mostly & (share > chance) & (surprise > np.log(len(known)))]
 
 
 def _evidence(p: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -176,17 +174,33 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarra
     return beta
 
 
-def _one_of_each_family(words: Words) -> np.ndarray:
-    """Texts that share none of a few least word-pair hashes with an earlier text."""
-    pairs, seen, keep = mix(words.hashes + np.roll(words.hashes, 1) * np.uint64(3)), set(), []
-    for text, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-        least = {(k, int(mix(pairs[a:b] + np.uint64(k)).min())) for k in range(4)} if b > a else {()}
-        if not least & seen:
+def _families(least: np.ndarray) -> np.ndarray:
+    """Texts that share none of their few least word-pair hashes with an earlier text."""
+    seen, keep = set(), []
+    for text, row in enumerate(least.tolist()):
+        if seen.isdisjoint(enumerate(row)):
             keep.append(text)
-        seen |= least
+        seen.update(enumerate(row))
     return np.array(keep, int)
 
 
+def _word_sets(batches):
+    """Per text its different words, the least hashes of its word pairs, and the text
+    itself where it is to teach the field."""
+    for batch in batches:
+        for start, stop, words in word_slices(batch["text"]):
+            core, _ = word_features(words)
+            pairs = mix(words.hashes + np.roll(words.hashes, 1) * np.uint64(3))
+            bounds = list(zip(words.first[:-1], words.first[1:]))
+            least = [[int(mix(pairs[a:b] + np.uint64(k)).min().view(np.int64)) if b > a else 0 for k in range(4)] for a, b in bounds]
+            part = batch.slice(start, stop - start)
+            texts = [text.as_py() if teaches else None for text, teaches in zip(part["text"], part["teaches"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                part["doc_id"], part["label"], pa.array([np.unique(core[a:b]).tobytes() for a, b in bounds], pa.binary()),
+                pa.array(least, pa.list_(pa.int64())), pa.array(texts, pa.string())],
+                ["doc_id", "label", "words", "least", "text"])
+
+
 @dataclass
 class ToxicityModel:
     chain: ChainField
@@ -198,32 +212,40 @@ class ToxicityModel:
 
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fits on documents named in ``labels`` (doc_id, label); None unless both classes occur."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    chosen = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-              for y, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    # At most TOXIC_SAMPLE + CLEAN_SAMPLE ids.
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(words).withColumn(
+        "teaches", place <= texts) for y, (words, texts) in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
+    # The sample has a fixed greatest size.
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(
+        _word_sets, "doc_id long, label int, words binary, least array<long>, text string")
+    rows = sorted(sample.collect(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
     if len({r.label for r in rows}) < 2:
         return None
-    texts = pa.array([r.text for r in rows], pa.large_string())
-    _, _, words = next(word_slices(texts, 1 << 40))
-    texts = texts.take(pa.array(_one_of_each_family(words)))
-    toxic = np.array([r.label == 1 for r in rows])[_one_of_each_family(words)]
-    _, _, words = next(word_slices(texts, 1 << 40))
-    core, features = word_features(words)
-    first = words.first
+    rows = [rows[i] for i in _families(np.array([r.least for r in rows]))]
+    toxic = np.array([r.label == 1 for r in rows])
+    weight = np.where(toxic, counts[1] / max(1, toxic.sum()), counts[0] / max(1, (~toxic).sum()))
+    insults = toxic_words([np.frombuffer(r.words, np.uint64) for r in rows], toxic, weight)
+
+    rows = [r for r in rows if r.text is not None]
+    toxic = np.array([r.label == 1 for r in rows], bool)
+    parts = [(*word_features(words), np.diff(words.first)) for _, _, words in word_slices(
+        pa.array([r.text for r in rows], pa.large_string()))]
+    if not toxic.any() or toxic.all():
+        return None
+    core, features, sizes = (np.concatenate(part) for part in zip(*parts))
+    first = np.cumsum([0, *sizes])
     # Two thirds of the texts teach the field, the others calibrate it.
-    cut = max(1, 2 * len(toxic) // 3)
+    cut = 2 * len(toxic) // 3
     end = first[cut]
-    if not end or toxic[:cut].all() or not toxic[:cut].any():
+    if not end:
         return None
-    tags = label_words(core[:end], first[:cut + 1], toxic[:cut])
+    tags = np.isin(core[:end], insults) & np.repeat(toxic, sizes)[:end]
     chain = fit_field(core[:end], features[:end], first[:cut + 1], tags)
-    p = chain.marginals(words)
+    p = chain.tagged(features, first)
     share = np.where(toxic, counts[1] / max(1, toxic.sum()), counts[0] / max(1, (~toxic).sum()))
     rest = slice(cut, None) if toxic[cut:].any() and not toxic[cut:].all() else slice(None)
     share = share[rest] / share[rest].mean()
@@ -266,6 +288,21 @@ def toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(tag, schema)
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            scores = [shared.value.scores(shared.value.chain.marginals(words), words.first) for _, _, words in word_slices(batch["text"])]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def learned_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity labels of the documents that may be learned from."""
     return read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out())
