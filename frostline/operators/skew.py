@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 # A group with more rows than this is split across tasks when joined back.
 HOT_GROUP_ROWS = 2_000_000
+# What tells the rows of a hot group apart. Hashing only these keeps all other columns
+# out of the scan unless a query asks for them.
+ROW_KEY = ("delivery_file", "line_no")
 
 
 def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], value_cols: list[str],
@@ -32,6 +35,7 @@ def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], value
     if hot_rows < 1:
         raise ValueError("hot_rows must be at least 1")
     row_columns = rows.columns
+    row_key = [c for c in ROW_KEY if c in row_columns] or row_columns
     hot_key = {k: f"__hot_key_{i}" for i, k in enumerate(keys)}
     hot_value = {v: f"__hot_value_{i}" for i, v in enumerate(value_cols)}
 
@@ -52,7 +56,7 @@ def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], value
     # when ``groups`` was derived from ``rows``.
     condition = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(hot_key[k])) for k in keys])
     tagged = rows.join(F.broadcast(hot), condition, "left").drop(*hot_key.values())
-    spread = F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), F.col("__buckets"))
+    spread = F.lit(1) + F.pmod(F.xxhash64(*row_key), F.col("__buckets"))
     tagged = tagged.withColumn("__salt", F.when(F.col("__buckets").isNotNull(), spread)
                                .otherwise(F.lit(0)).cast("long"))
 
