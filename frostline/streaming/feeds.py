@@ -20,7 +20,11 @@ from frostline.feeds import FEED_A, FEED_B, FeedSpec
 from frostline.functions.columns import adjusted_reading, key_revision, key_stem, normalise_feed
 from frostline.operators.curve import CurveIndex, lookup_temperature
 from frostline.plans.enrichment import supported
-from frostline.sources.tables import FEED_TABLES
+from frostline.sources.tables import FEED_TABLES, is_folder, table_path
+
+
+# Files read per micro-batch, so that a backlog is worked off in steps of bounded size.
+MAX_FILES_PER_TRIGGER = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,17 +42,21 @@ class StreamRun:
 
 
 def feed_stream(spark: SparkSession, source_dir: str, spec: FeedSpec, pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of one provider's feed files under ``source_dir`` as a stream.
+                max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Rows of one provider's feed as a stream.
 
-    ``pattern`` selects the files (by default the feed's landed table file name).
+    By default that is the feed's landed table in ``source_dir``, be it one file or a folder
+    of part files. ``pattern`` selects files of ``source_dir`` by name instead.
     """
-    pattern = pattern or f"{FEED_TABLES[spec.name]}.parquet"
+    if pattern is None:
+        table = table_path(source_dir, FEED_TABLES[spec.name])
+        if is_folder(spark, table):
+            source_dir, pattern = table, "*.parquet"
+        else:
+            pattern = table.rsplit("/", 1)[1]
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
 
 def _run_to_end(writer, run: StreamRun) -> None:
