@@ -50,9 +50,10 @@ def key_compose(stem, revision) -> Column:
 
 def parse_decimal(c) -> Column:
     """A reading as a double: surrounding spaces removed, then a plain decimal
-    number; anything else (markers, words, 'NaN', null) gives null."""
+    number; anything else (markers, words, 'NaN', null) gives null, and so does a
+    number too large for a double."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(t.try_cast("double")) < float("inf")), t.try_cast("double"))
 
 
 def reading_offset(refrigerant) -> Column:
@@ -70,9 +71,13 @@ def adjusted_reading(text, refrigerant) -> Column:
     return parse_decimal(text) - reading_offset(refrigerant)
 
 
-def format_temperature(c) -> Column:
-    """A temperature as plain decimal text with at least one fractional digit (96.0, 38.25)."""
-    return _col(c).cast("string")
+def plain_number(c) -> Column:
+    """A double as the shortest plain decimal text with at least one fractional digit
+    (96.0, 38.25, 0.0005). Only numbers beyond 38 digits keep their exponent."""
+    text = _col(c).cast("string")
+    digits = F.coalesce(_col(c).try_cast("decimal(38,20)").cast("string"), _col(c).try_cast("decimal(38,1)").cast("string"))
+    plain = F.regexp_replace(digits, r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def fold_company_name(c) -> Column:

@@ -14,8 +14,8 @@ knots and is broadcast when the knot count is within ``BROADCAST_MAX_KNOTS``;
 beyond that it is joined by a shuffle on the bin instead.
 
 Building the index runs one small aggregate over the curve (its span and knot
-count); the knot-neighbour window has no partition key and is only built for
-curves within ``MAX_KNOTS``.
+count); the knot-neighbour window has no partition key, so it sorts the knots in one
+task, on disk where they don't fit in memory.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 # Broadcast the binned segments up to this many knots (about 2 rows and ~50 bytes per knot).
 BROADCAST_MAX_KNOTS = 2_000_000
-# A curve is a calibration table; its ordering window runs in one task, so bound it.
-MAX_KNOTS = 20_000_000
 
 
 def curve_points(curve: DataFrame, x: str = "pressure_liquid_psig", y: str = "temp_f") -> DataFrame:
@@ -97,8 +95,6 @@ def build_curve_index(curve: DataFrame, x: str = "pressure_liquid_psig", y: str
                      F.count(F.lit(1)).alias("n")).first()
     if span["n"] == 0:
         raise ValueError("the curve has no knots")
-    if span["n"] > MAX_KNOTS:
-        raise ValueError(f"the curve has {span['n']} knots, more than {MAX_KNOTS}")
     x_min, x_max, n = float(span["lo"]), float(span["hi"]), int(span["n"])
     width = (x_max - x_min) / n if x_max > x_min else 1.0
     ordered = knots_with_neighbours(knots)

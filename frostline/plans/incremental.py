@@ -37,7 +37,7 @@ from frostline.operators.skew import HOT_GROUP_ROWS, join_group_values
 from frostline.plans.curation import TAGGED_SQL_COLUMNS, SUPERSEDED_ROWS_SQL, TAGGED_COLUMNS, normalised
 from frostline.plans.sql_fragments import feed_ctes
 from frostline.session import work_dir
-from frostline.sources.tables import read_feed
+from frostline.sources.tables import is_folder, read_feed
 
 
 def _hadoop_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -50,6 +50,11 @@ def _hadoop_children(spark: SparkSession, folder: str, prefix: str) -> list[int]
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
 
 
+_TAGGED = ", ".join(f"`{c}` {'bigint' if c == 'line_no' else 'string'}" for c in TAGGED_COLUMNS)
+STORED_ROWS = f"{_TAGGED}, stem string, code int, arrival bigint"
+STORED_ERRORS = f"{_TAGGED}, stem string, code int, arrival bigint, error_at bigint"
+
+
 @dataclass
 class ArrivalCuration:
     spark: SparkSession
@@ -64,6 +69,12 @@ class ArrivalCuration:
     def _landings(self, through: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/landings/through={through}")
 
+    def _stored(self, table: str, schema: str, through: int | None, by: str) -> DataFrame:
+        """Stored rows up to ``through``; none where nothing has been written yet."""
+        if through is None or not is_folder(self.spark, f"{self.root}/{table}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}").where(F.col(by) <= through)
+
     def apply(self, rows: DataFrame, through: int) -> bool:
         """Apply every arrival after the saved progress up to ``through``.
 
@@ -81,7 +92,7 @@ class ArrivalCuration:
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival").parquet(f"{self.root}/rows"))
 
-        stored = self.spark.read.parquet(f"{self.root}/rows").where(F.col("arrival") <= through)
+        stored = self._stored("rows", STORED_ROWS, through, "arrival")
         arrived = (stored.where((F.col("arrival") > start) & F.col("registration_number").isNotNull())
                    .groupBy("feed", "stem", "code").agg(F.min("arrival").alias("first_arrival")))
         if applied is not None:
@@ -114,7 +125,9 @@ class ArrivalCuration:
     def clean(self) -> DataFrame:
         """Current rows after the saved progress."""
         through = self.applied_through
-        stored = self.spark.read.parquet(f"{self.root}/rows").where(F.col("arrival") <= through)
+        stored = self._stored("rows", STORED_ROWS, through, "arrival")
+        if through is None:
+            return stored.select(*TAGGED_COLUMNS)
         return self._with_error_at(stored, self._landings(through)).where(
             F.col("error_at").isNull()).select(*TAGGED_COLUMNS)
 
@@ -123,20 +136,17 @@ class ArrivalCuration:
         through = self.applied_through
         if through is None or arrival > through:
             raise ValueError(f"arrival {arrival} has not been applied")
-        stored = self.spark.read.parquet(f"{self.root}/rows").where(F.col("arrival") <= arrival)
+        stored = self._stored("rows", STORED_ROWS, arrival, "arrival")
         moved = self._with_error_at(stored, self._landings(through))
         return moved.where(F.col("error_at").isNull() | (F.col("error_at") > arrival)).select(*TAGGED_COLUMNS)
 
     def errors_as_of(self, arrival: int) -> DataFrame:
         """The error table as it stood right after ``arrival`` was applied."""
-        return (self.spark.read.parquet(f"{self.root}/errors").where(F.col("error_at") <= arrival)
-                .select(*TAGGED_COLUMNS))
+        return self._stored("errors", STORED_ERRORS, arrival, "error_at").select(*TAGGED_COLUMNS)
 
     def errors(self) -> DataFrame:
         """Rows moved to the error table up to the saved progress."""
-        through = self.applied_through
-        return (self.spark.read.parquet(f"{self.root}/errors").where(F.col("error_at") <= through)
-                .select(*TAGGED_COLUMNS))
+        return self._stored("errors", STORED_ERRORS, self.applied_through, "error_at").select(*TAGGED_COLUMNS)
 
 
 def tagged_arrivals(spark: SparkSession, tables_dir: str, arrival) -> DataFrame:

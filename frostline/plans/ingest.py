@@ -73,8 +73,9 @@ class FileIngest:
 
     def load(self, feed_files: DataFrame, batch: int) -> None:
         """Parse and write one planned batch, then commit it."""
-        files = self.spark.read.parquet(f"{self._path('registry')}/batch={batch}").select("file_name")
-        lines = feed_files.join(F.broadcast(files), "file_name", "left_semi")
+        files = self.spark.read.parquet(f"{self._path('registry')}/batch={batch}").select("file_name").collect()
+        # At most files_per_batch names, as a filter that reaches the scan.
+        lines = feed_files.where(F.col("file_name").isin([f.file_name for f in files]))
         (delivery_files.scan(lines).write.mode("overwrite").partitionBy("provider")
          .parquet(f"{self._path('rows')}/batch={batch}"))
         delivery_files.quarantine(lines).write.mode("overwrite").parquet(f"{self._path('quarantine')}/batch={batch}")
@@ -98,11 +99,11 @@ class FileIngest:
 
     def landing(self) -> DataFrame:
         """Rows of committed batches only."""
+        schema = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in LANDING_COLUMNS)
         committed = self.committed()
         if not committed:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in LANDING_COLUMNS)
-                                              .replace("line_no string", "line_no bigint"))
-        rows = self.spark.read.option("basePath", self._path("rows")).parquet(
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self._path("rows")).parquet(
             *[f"{self._path('rows')}/batch={b}" for b in committed])
         return rows.select(*LANDING_COLUMNS)
 
