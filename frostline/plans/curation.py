@@ -72,12 +72,6 @@ def flagged_both(spark: SparkSession, tables_dir: str, keep: tuple = ()) -> Data
     return parts[0].unionByName(parts[1])
 
 
-def both_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rows of both feeds under the tagged column order."""
-    return tag_feed(current_rows(spark, tables_dir, FEED_A), FEED_A).unionByName(
-        tag_feed(current_rows(spark, tables_dir, FEED_B), FEED_B))
-
-
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed tables.
 # ---------------------------------------------------------------------------

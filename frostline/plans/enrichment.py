@@ -59,6 +59,14 @@ def enriched_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec, index: C
     return enrich(current_rows(spark, tables_dir, spec, keep), spec, index, keep)
 
 
+def published_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that get published, before any temperature is looked up, for questions
+    that don't need one."""
+    parts = [supported(current_rows(spark, tables_dir, spec)).withColumn("data_source", F.lit(spec.source_tag))
+             .select(*[c for c in PUBLISHED_COLUMNS if not c.endswith("desired_temperature")]) for spec in (FEED_A, FEED_B)]
+    return parts[0].unionByName(parts[1])
+
+
 def published(spark: SparkSession, tables_dir: str, index: CurveIndex | None = None) -> DataFrame:
     index = index or curve_index(spark, tables_dir)
     return publish(enriched_feed(spark, tables_dir, FEED_A, index), enriched_feed(spark, tables_dir, FEED_B, index))

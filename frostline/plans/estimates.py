@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from frostline.feeds import FEED_A, FEED_B
 from frostline.functions.columns import key_stem, parse_decimal
-from frostline.plans.curation import read_normalised
-from frostline.plans.enrichment import curve_index, enriched_feed, published
+from frostline.plans.curation import current_rows, read_normalised
+from frostline.plans.enrichment import published_inputs, supported
 from frostline.plans.sql_fragments import STEM, feed_ctes, parse_sql, published_ctes
 
 # Relative standard deviation asked of HyperLogLog++ (about 1%: well inside a 5% allowance).
@@ -40,8 +40,7 @@ def approx_distinct_stems_by_agency(spark: SparkSession, tables_dir: str) -> Dat
 def approx_reading_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of liquid-line pressure per feed
     and supported refrigerant over enrichable rows (the exact count alongside)."""
-    index = curve_index(spark, tables_dir)
-    parts = [enriched_feed(spark, tables_dir, s, index)
+    parts = [supported(current_rows(spark, tables_dir, s))
              .select(F.lit(s.name).alias("feed"), "refrigerant", parse_decimal("liquid_pressure").alias("x"))
              for s in (FEED_A, FEED_B)]
     values = parts[0].unionByName(parts[1]).where(F.col("x").isNotNull())
@@ -83,7 +82,7 @@ def measured_temperature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     Built from Spark's streaming-merge moments (population covariance and variances),
     which are numerically stable and combine map-side.
     """
-    rows = published(spark, tables_dir).select(
+    rows = published_inputs(spark, tables_dir).select(
         "data_source", "refrigerant", parse_decimal("liquid_pressure").alias("x"),
         parse_decimal("condenser_temp").alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     stats = rows.groupBy("data_source", "refrigerant").agg(

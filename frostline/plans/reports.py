@@ -17,8 +17,9 @@ from frostline.functions.columns import (fold_company_name, fold_refrigerant, ke
                                          parse_decimal, utc_date)
 from frostline.operators.skew import join_group_values
 from frostline.plans.curation import TAGGED_COLUMNS, current_rows, flagged_both, read_normalised
-from frostline.plans.enrichment import curve_index, enriched_feed, publish, published
+from frostline.plans.enrichment import curve_index, enrich, enriched_feed, publish, published, published_inputs, supported
 from frostline.plans.sql_fragments import REVISION, STEM, feed_ctes, parse_sql, published_ctes
+from frostline.session import work_dir
 from frostline.sources.tables import read_feed
 
 SUPPORTED = list(SUPPORTED_REFRIGERANTS)
@@ -264,7 +265,7 @@ def installer_deviation_summary(spark: SparkSession, tables_dir: str) -> DataFra
 def cross_feed_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration numbers published from both providers, with rows from each."""
     source = F.col("data_source")
-    return (published(spark, tables_dir).groupBy("registration_number")
+    return (published_inputs(spark, tables_dir).groupBy("registration_number")
             .agg(_count_if(source == FEED_A.source_tag).alias("rows_a"),
                  _count_if(source == FEED_B.source_tag).alias("rows_b"))
             .where((F.col("rows_a") > 0) & (F.col("rows_b") > 0)))
@@ -358,10 +359,9 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -
     the sample of ceil(n / 100) rows ends. Rows in earlier buckets are all taken, and
     only the boundary bucket is ranked.
     """
-    index = curve_index(spark, tables_dir)
     parts = []
     for spec in (FEED_A, FEED_B):
-        rows = enriched_feed(spark, tables_dir, spec, index)
+        rows = supported(current_rows(spark, tables_dir, spec)).withColumn("feed", F.lit(spec.name))
         copy = F.row_number().over(Window.partitionBy("delivery_file", "line_no").orderBy(F.lit(1)))
         identity = [F.lit(spec.name), F.col("delivery_file"), F.col("line_no"), F.col("__copy")]
         parts.append(rows.withColumn("__copy", copy).withColumns({
@@ -385,7 +385,11 @@ def audit_sample(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -
     edge = placed.where(F.col("__bucket") == F.col("__last_bucket"))
     order = Window.partitionBy("agency", "__bucket").orderBy("__key", "delivery_file", "line_no", "__copy")
     edge = edge.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= F.col("__take"))
-    return publish(inside, edge.drop("__rank"))
+    # Only the chosen rows get their temperatures looked up.
+    path = work_dir(spark, "audit-sample")
+    inside.unionByName(edge.drop("__rank")).write.parquet(path)
+    chosen, index = spark.read.parquet(path), curve_index(spark, tables_dir)
+    return publish(*[enrich(chosen.where(F.col("feed") == spec.name), spec, index) for spec in (FEED_A, FEED_B)])
 
 
 # ---------------------------------------------------------------------------
