@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("inspection_feed_a", "inspection_feed_b", "pt_curve", "feed_files")
+TABLES = ("inspection_feed_a", "inspection_feed_b", "pt_curve", "feed_files", "refrigerant_curve")
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:
