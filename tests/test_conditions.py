@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import shutil
+
+import pandas as pd
 
 from pyspark.sql import functions as F
 
@@ -10,9 +14,11 @@ from frostline.feeds import FEED_A, FEED_B
 from frostline.functions.columns import parse_decimal, plain_number
 from frostline.plans import incremental, ingest, jobs
 from frostline.plans.curation import TAGGED_COLUMNS
+from frostline.plans.enrichment import PUBLISHED_SQL
 from frostline.sources import delivery_files
 from frostline.sources.tables import FEED_TABLES, read_feed
 from frostline.streaming import queries
+from helpers import assert_same_bag, duck
 
 
 def test_replacing_one_feed_leaves_the_other(spark, sf001, scratch_dir):
@@ -26,6 +32,20 @@ def test_replacing_one_feed_leaves_the_other(spark, sf001, scratch_dir):
     assert jobs.read_clean(spark, layout, FEED_B).count() + jobs.read_error(spark, layout, FEED_B).count() == 5
 
 
+def test_refreshing_one_provider_keeps_the_other_as_it_was(spark, sf001, scratch_dir):
+    as_of = F.to_timestamp(F.lit(jobs.REFRESH_AS_OF))
+    for name in FEED_TABLES.values():
+        spark.read.parquet(f"{sf001}/{name}.parquet").where(F.col("received_at") <= as_of).write.parquet(f"{scratch_dir}/{name}")
+        (part,) = glob.glob(f"{scratch_dir}/{name}/part-*.parquet")
+        shutil.copy(part, f"{scratch_dir}/{name}.parquet")
+    for name in ("pt_curve", "feed_files", "refrigerant_curve"):
+        shutil.copy(f"{sf001}/{name}.parquet", scratch_dir)
+    now, then = duck(PUBLISHED_SQL, sf001), duck(PUBLISHED_SQL, scratch_dir)
+    want = pd.concat([now[now.data_source == FEED_A.source_tag], then[then.data_source == FEED_B.source_tag]])
+    assert len(then) < len(now)
+    assert_same_bag(jobs.refresh_one_provider(spark, sf001), want)
+
+
 def test_a_table_in_parts_streams_like_a_single_file(spark, sf001, scratch_dir):
     for name in FEED_TABLES.values():
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
