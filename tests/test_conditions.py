@@ -16,6 +16,7 @@ from frostline.plans import incremental, ingest, jobs
 from frostline.plans.curation import TAGGED_COLUMNS
 from frostline.plans.enrichment import PUBLISHED_SQL
 from frostline.sources import delivery_files
+from frostline.sources.provider_csv import malformed_lines, read_provider_csv
 from frostline.sources.tables import FEED_TABLES, read_feed
 from frostline.streaming import queries
 from helpers import assert_same_bag, duck
@@ -80,3 +81,12 @@ def test_numbers_stay_finite_and_plain(spark):
     assert [v if t is None else float(t) for v, t in zip(values, text)] == values
     readings = spark.createDataFrame([("9" * 400,), (" 12.5",), ("1e5",)], "v string").select(parse_decimal("v").alias("x"))
     assert [r.x for r in readings.collect()] == [None, 12.5, None] and not math.isinf(readings.agg(F.max("x")).first()[0])
+
+
+def test_lines_that_do_not_match_the_header_are_set_aside(spark, scratch_dir):
+    header = ",".join(FEED_A.headers)
+    with open(f"{scratch_dir}/a.csv", "w") as file:
+        file.write(f"{header}\nRN1A{',x' * 12}\nRN2A,x\nRN3A{',x' * 13}\n\"RN,4A\"{',' * 12}\n")
+    rows = read_provider_csv(spark, f"{scratch_dir}/a.csv", FEED_A)
+    assert [r.registration_number for r in rows.select("registration_number").collect()] == ["RN1A", "RN,4A"]
+    assert sorted(r.line[:4] for r in malformed_lines(spark, f"{scratch_dir}/a.csv").collect()) == ["RN2A", "RN3A"]
