@@ -89,4 +89,5 @@ def test_lines_that_do_not_match_the_header_are_set_aside(spark, scratch_dir):
         file.write(f"{header}\nRN1A{',x' * 12}\nRN2A,x\nRN3A{',x' * 13}\n\"RN,4A\"{',' * 12}\n")
     rows = read_provider_csv(spark, f"{scratch_dir}/a.csv", FEED_A)
     assert [r.registration_number for r in rows.select("registration_number").collect()] == ["RN1A", "RN,4A"]
-    assert sorted(r.line[:4] for r in malformed_lines(spark, f"{scratch_dir}/a.csv").collect()) == ["RN2A", "RN3A"]
+    assert sorted((r.first_field, r.line[:6]) for r in malformed_lines(spark, f"{scratch_dir}/a.csv").collect()) == [
+        ("RN2A", "RN2A,x"), ("RN3A", "RN3A,x")]
