@@ -126,8 +126,9 @@ def utc_hour_start(ts) -> Column:
 
 
 def padded(c) -> Column:
-    """True when a non-empty value starts or ends with white space."""
-    return _col(c).rlike(r"^\s|\s\z")
+    """True when a non-empty value starts or ends with white space (Unicode's, as in
+    ``fold_company_name``)."""
+    return _col(c).rlike(r"(?U)^\s|\s\z")
 
 
 def split_to_columns(c, names) -> list[Column]:

@@ -9,7 +9,6 @@ resumes from its checkpoint and processes only files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frostline.feeds import FEED_A, FEED_B
 from frostline.plans.enrichment import curve_index
