@@ -21,8 +21,10 @@ gives an empty result.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ from frostline.llm.word_arrays import Words, core_spans, mix, word_slices
 from frostline.sources.tables import read_table
 
 # Most labelled documents whose different words are counted, and whose texts teach the field.
-TOXIC_SAMPLE = (4_000, 1_200)
-CLEAN_SAMPLE = (12_000, 2_000)
+TOXIC_SAMPLE = (2_000, 700)
+CLEAN_SAMPLE = (6_000, 1_200)
 THRESHOLD = 0.5
 TABLE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes
@@ -219,10 +221,21 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(words).withColumn(
         "teaches", place <= texts) for y, (words, texts) in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    # The sample has a fixed greatest size.
+    # The sample has a fixed greatest size, so one task can learn from it.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(
         _word_sets, "doc_id long, label int, words binary, least array<long>, text string")
-    rows = sorted(sample.collect(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
+
+    def learn(batches):
+        rows = [SimpleNamespace(**row) for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(_learned(rows, counts))], pa.binary())})
+
+    row = sample.repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(row.model) if row else None
+
+
+def _learned(rows: list, counts: dict[int, int]) -> ToxicityModel | None:
+    """The model for sampled documents; ``counts`` has all labelled documents per class."""
     if len({r.label for r in rows}) < 2:
         return None
     rows = [rows[i] for i in _families(np.array([r.least for r in rows]))]

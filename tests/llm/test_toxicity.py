@@ -74,6 +74,8 @@ def test_held_out_documents_and_spans(documents, learned):
 def test_without_labels_or_documents(spark, documents, learned):
     none = spark.createDataFrame([], "doc_id long, label int")
     assert fit(documents([(1, "a")]), none) is None
+    both = spark.createDataFrame([(8, 1), (9, 0)], "doc_id long, label int")
+    assert fit(documents([]), both) is None and fit(documents([(1, "a")]), both) is None
     assert [(r.score, r.spans) for r in toxicity(documents([(1, "a")]), None).collect()] == [(0.0, [])]
     assert isinstance(learned[1], ToxicityModel) and toxicity(documents([]), learned[1]).count() == 0
 
