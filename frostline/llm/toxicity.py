@@ -41,6 +41,7 @@ from frostline.sources.tables import read_table
 TOXIC_SAMPLE = (2_000, 700)
 CLEAN_SAMPLE = (6_000, 1_200)
 THRESHOLD = 0.5
+SIGNATURE = 32  # least word-pair hashes by which near copies are told
 TABLE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes
 MOSTLY = 0.75  # share of toxic texts among those with a toxic word
@@ -177,13 +178,16 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarra
 
 
 def _families(least: np.ndarray) -> np.ndarray:
-    """Texts that share none of their few least word-pair hashes with an earlier text."""
-    seen, keep = set(), []
-    for text, row in enumerate(least.tolist()):
-        if seen.isdisjoint(enumerate(row)):
-            keep.append(text)
-        seen.update(enumerate(row))
-    return np.array(keep, int)
+    """Texts that are no near copy of an earlier one: a near copy shares most of the least
+    word-pair hashes with one and the same text. Unrelated texts share a few, from common pairs."""
+    columns, keep = np.ascontiguousarray(least.T.astype(np.uint32)), np.ones(len(least), bool)
+    for a in range(0, len(least), 256):
+        b = min(a + 256, len(least))
+        same = np.zeros((b - a, b), np.uint8)
+        for column in columns:
+            same += column[a:b, None] == column[:b]
+        keep[a:b] = ~np.tril(same > len(columns) // 2, a - 1).any(1)
+    return np.flatnonzero(keep)
 
 
 def _word_sets(batches):
@@ -192,14 +196,19 @@ def _word_sets(batches):
     for batch in batches:
         for start, stop, words in word_slices(batch["text"]):
             core, _ = word_features(words)
-            pairs = mix(words.hashes + np.roll(words.hashes, 1) * np.uint64(3))
+            filled = np.diff(words.first) > 0
+            before = np.roll(words.hashes, 1)
+            before[words.first[:-1][filled]] = 0
+            pairs = mix(words.hashes + before * np.uint64(3))
             bounds = list(zip(words.first[:-1], words.first[1:]))
-            least = [[int(mix(pairs[a:b] + np.uint64(k)).min().view(np.int64)) if b > a else 0 for k in range(4)] for a, b in bounds]
+            least = np.zeros((stop - start, SIGNATURE), np.uint64)
+            for k in range(SIGNATURE if filled.any() else 0):
+                least[filled, k] = np.minimum.reduceat(mix(pairs + np.uint64(k)), words.first[:-1][filled])
             part = batch.slice(start, stop - start)
             texts = [text.as_py() if teaches else None for text, teaches in zip(part["text"], part["teaches"].to_pylist())]
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], part["label"], pa.array([np.unique(core[a:b]).tobytes() for a, b in bounds], pa.binary()),
-                pa.array(least, pa.list_(pa.int64())), pa.array(texts, pa.string())],
+                pa.array(least.view(np.int64).tolist(), pa.list_(pa.int64())), pa.array(texts, pa.string())],
                 ["doc_id", "label", "words", "least", "text"])
 
 

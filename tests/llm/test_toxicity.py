@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from frostline.llm.toxicity import ChainField, ToxicityModel, fit, scored_documents, toxicity
+from frostline.llm.toxicity import ChainField, ToxicityModel, _families, _word_sets, fit, scored_documents, toxicity
 from frostline.llm.word_arrays import word_slices
 
 INSULTS = ["zorgface", "blunkhead", "grotfink"]
@@ -52,6 +52,17 @@ def test_long_texts_do_not_depend_on_how_they_are_cut():
     assert np.allclose(model.marginals(alone), model.marginals(behind)[93:], atol=1e-9)
 
 
+def test_only_near_copies_are_left_out_of_the_sample():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("aeioulnst", k=7))
+    texts = [" ".join(f"{word()} {word()} it is as it was" for _ in range(8)) for _ in range(300)]
+    copies = [f"{text} {word()}" for text in texts[:20]]
+    n = len(texts + copies)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "label": [0] * n, "text": texts + copies, "teaches": [False] * n})
+    least = np.array([row for part in _word_sets([batch]) for row in part["least"].to_pylist()])
+    assert _families(least).tolist() == list(range(300))
+
+
 @pytest.fixture(scope="module")
 def learned(spark):
     rows = made_up(600)
