@@ -38,9 +38,10 @@ from frostline.llm.word_arrays import Words, core_spans, mix, word_slices
 from frostline.sources.tables import read_table
 
 # Most labelled documents whose different words are counted, and whose texts teach the field.
-TOXIC_SAMPLE = (2_000, 700)
-CLEAN_SAMPLE = (6_000, 1_200)
+TOXIC_SAMPLE = (4_000, 1_200)
+CLEAN_SAMPLE = (12_000, 2_000)
 THRESHOLD = 0.5
+WORD_RANGES = 16
 SIGNATURE = 32  # least word-pair hashes by which near copies are told
 TABLE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes
@@ -101,7 +102,7 @@ class ChainField:
     def tagged(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
         if not len(features):
             return np.zeros(0)
-        return self.messages(self.bias + self.weights[features].sum(1), *_borders(first))[2]
+        return self.messages(self.bias + sum(self.weights[column] for column in features.T), *_borders(first))[2]
 
 
 def _borders(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +145,24 @@ def toxic_words(words: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray)
     """Words (hashes, ascending) that occur in toxic texts more often than chance would make of
     any of so many words (a Chernoff bound on the binomial tail). ``words`` has each text's
     different words, ``weight`` how many texts each text stands for."""
-    known, word = np.unique(np.concatenate(words), return_inverse=True)
-    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    texts, bad = np.bincount(word), np.bincount(word, toxic[text])
-    chance = toxic[text].mean()
-    share = bad / texts
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = texts * (np.where(share > 0, share * np.log(share / chance), 0) + np.where(
-            share < 1, (1 - share) * np.log((1 - share) / (1 - chance)), 0))
-    mostly = np.bincount(word, (weight * toxic)[text]) >= MOSTLY * np.bincount(word, weight[text])
-    return known[mostly & (share > chance) & (surprise > np.log(len(known)))]
+    chance, found, count = toxic[np.repeat(np.arange(len(words)), [len(w) for w in words])].mean(), [], 0
+    # One range of hashes after the other, which takes a fraction of the memory. Each text's words ascend.
+    borders = np.arange(1, WORD_RANGES, dtype=np.uint64) * np.uint64(2**64 // WORD_RANGES)
+    cuts = np.array([[0, *np.searchsorted(w, borders), len(w)] for w in words])
+    for part in range(WORD_RANGES):
+        starts, ends = cuts[:, part], cuts[:, part + 1]
+        known, word = np.unique(np.concatenate([w[a:b] for w, a, b in zip(words, starts, ends)]), return_inverse=True)
+        text = np.repeat(np.arange(len(words)), ends - starts)
+        texts, bad = np.bincount(word), np.bincount(word, toxic[text])
+        share = bad / texts
+        with np.errstate(divide="ignore", invalid="ignore"):
+            surprise = texts * (np.where(share > 0, share * np.log(share / chance), 0) + np.where(
+                share < 1, (1 - share) * np.log((1 - share) / (1 - chance)), 0))
+        mostly = np.bincount(word, (weight * toxic)[text]) >= MOSTLY * np.bincount(word, weight[text])
+        likely = mostly & (share > chance)
+        found.append((known[likely], surprise[likely]))
+        count += len(known)
+    return np.concatenate([known[surprise > np.log(count)] for known, surprise in found])
 
 
 def _evidence(p: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -259,6 +268,7 @@ def _learned(rows: list, counts: dict[int, int]) -> ToxicityModel | None:
     if not toxic.any() or toxic.all():
         return None
     core, features, sizes = (np.concatenate(part) for part in zip(*parts))
+    del parts  # as large as what was made of them
     first = np.cumsum([0, *sizes])
     # Two thirds of the texts teach the field, the others calibrate it.
     cut = 2 * len(toxic) // 3
