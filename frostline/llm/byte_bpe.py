@@ -149,16 +149,16 @@ def _word_lists(batches):
 def _encode_words(batches, encode: _WordEncoder):
     """Token ids of the words in each list. All lists of a part are in one task, which
     encodes a word when it meets it first."""
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, bytes] = {}  # ids of four bytes each; arrays would take several times as much
     for batch in batches:
         lengths, ids = [], []
         for packed in batch["words"].to_pylist():
             words = _unpack_words(packed)
             new = [word for word in words if word not in known]
-            known.update(zip(new, (np.array(i, np.uint32) for i in encode(new))))
+            known.update(zip(new, (np.array(i, np.uint32).tobytes() for i in encode(new))))
             tokens = [known[word] for word in words]
-            lengths.append(pack(np.array([len(t) for t in tokens], np.uint32)))
-            ids.append(pack(np.concatenate(tokens) if tokens else np.zeros(0, np.uint32)))
+            lengths.append(pack(np.array([len(t) // 4 for t in tokens], np.uint32)))
+            ids.append(pack(np.frombuffer(b"".join(tokens), np.uint32)))
         yield pa.RecordBatch.from_arrays([batch["chunk"], batch["part"], pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
                                          ["chunk", "part", "lengths", "ids"])
 
@@ -177,10 +177,11 @@ def _reassemble(chunks: pa.Table, words: pa.Table) -> pa.Table:
         codes = unpack(chunk["codes"])
         tokens_before = np.concatenate([[0], np.cumsum(lengths[codes])])
         words_before = np.concatenate([[0], np.cumsum(chunk["lengths"], dtype=np.int64)])
+        # Some words at a time: finding their ids takes several times as much memory as the ids.
+        ids = [gather(values, starts[part], lengths[part]) for part in np.array_split(codes, len(codes) // 100_000 + 1)]
         tables.append(pa.table({
             "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
-            "ids": pa.ListArray.from_arrays(pa.array(tokens_before[words_before], pa.int32()),
-                                            pa.array(gather(values, starts[codes], lengths[codes])))}))
+            "ids": pa.ListArray.from_arrays(pa.array(tokens_before[words_before], pa.int32()), pa.array(np.concatenate(ids)))}))
     return pa.concat_tables(tables)
 
 
