@@ -64,7 +64,7 @@ def knots_with_neighbours(knots: DataFrame) -> DataFrame:
 
 @dataclass
 class CurveIndex:
-    points: DataFrame      # x, y, x_text: every curve row
+    points: DataFrame | None  # x, y, x_text: every curve row
     knots: DataFrame       # knot statistics with neighbours
     segments: DataFrame    # bin, lo, hi, at_lo, between
     x_min: float
@@ -90,7 +90,11 @@ class CurveIndex:
 
 def build_curve_index(curve: DataFrame, x: str = "pressure_liquid_psig", y: str = "temp_f") -> CurveIndex:
     points = curve_points(curve, x, y)
-    knots = knot_stats(points)
+    return index_of_knots(knot_stats(points), points)
+
+
+def index_of_knots(knots: DataFrame, points: DataFrame | None = None) -> CurveIndex:
+    """The index over a table of knots with ``n_rows``, ``sum_temp`` and ``mean_temp``."""
     span = knots.agg(F.min("knot").alias("lo"), F.max("knot").alias("hi"),
                      F.count(F.lit(1)).alias("n")).first()
     if span["n"] == 0:

@@ -8,8 +8,6 @@ queries below explain, reading by reading, what the lookup in enrichment does.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from frostline.feeds import FEED_A, FEED_B
 from frostline.functions.columns import adjusted_reading
 from frostline.operators.curve import (CurveIndex, attach_segment, build_curve_index, ceiling_knot, floor_knot,
                                        knot_stats, knots_with_neighbours, curve_points)
+from frostline.operators.monotone import monotone_fit
 from frostline.plans.curation import current_rows
 from frostline.plans.enrichment import supported
 from frostline.plans.sql_fragments import KNOTS_CTE, feed_ctes, offset_sql, parse_sql
@@ -129,36 +128,11 @@ def curve_hit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _pool_adjacent_violators(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Weighted isotonic regression of mean_temp over knots (ascending), by pooling."""
-    pdf = pdf.sort_values("knot").reset_index(drop=True)
-    means, weights, sizes = [], [], []
-    for m, w in zip(pdf["mean_temp"].to_numpy(float), pdf["n_rows"].to_numpy(float)):
-        means.append(m)
-        weights.append(w)
-        sizes.append(1)
-        while len(means) > 1 and means[-2] > means[-1]:
-            w2 = weights[-2] + weights[-1]
-            m2 = (means[-2] * weights[-2] + means[-1] * weights[-1]) / w2
-            means[-2:], weights[-2:], sizes[-2:] = [m2], [w2], [sizes[-2] + sizes[-1]]
-    pdf["fitted_temp"] = np.repeat(means, sizes)
-    return pdf[["knot", "n_rows", "mean_temp", "fitted_temp"]]
-
-
 def curve_monotone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curve repaired into a non-decreasing temperature per knot: weighted
-    isotonic regression of the knot means, weighted by rows per knot.
-
-    Pooling adjacent violators is sequential along the curve, so each curve is
-    fitted in one Arrow-batched pandas group. The curve is a calibration table
-    of bounded size (the index refuses curves above its knot limit), and several
-    curves would be fitted in parallel, one group each.
-    """
-    curve = read_curve(spark, tables_dir)
-    build_curve_index(curve)
-    knots = knot_stats(curve_points(curve)).select(F.lit("curve").alias("curve"), "knot", "n_rows", "mean_temp")
-    return knots.groupBy("curve").applyInPandas(
-        _pool_adjacent_violators, "knot double, n_rows bigint, mean_temp double, fitted_temp double")
+    isotonic regression of the knot means, weighted by rows per knot."""
+    knots = knot_stats(curve_points(read_curve(spark, tables_dir))).select("knot", "n_rows", "mean_temp")
+    return monotone_fit(knots, "knot", "mean_temp", "n_rows", "fitted_temp")
 
 
 # ---------------------------------------------------------------------------

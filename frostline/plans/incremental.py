@@ -40,7 +40,7 @@ from frostline.session import work_dir
 from frostline.sources.tables import is_folder, read_feed
 
 
-def _hadoop_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def hadoop_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,7 +63,7 @@ class ArrivalCuration:
 
     @property
     def applied_through(self) -> int | None:
-        done = _hadoop_children(self.spark, f"{self.root}/progress", "through")
+        done = hadoop_children(self.spark, f"{self.root}/progress", "through")
         return done[-1] if done else None
 
     def _landings(self, through: int) -> DataFrame:

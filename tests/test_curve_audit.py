@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from frostline.plans import curve_audit, enrichment
+from frostline.operators.monotone import monotone_fit, pool
+from frostline.plans import curve_audit, enrichment, repaired_curve
+from frostline.plans.sql_fragments import KNOTS_CTE, published_ctes
 from helpers import assert_same_bag, duck
 
 CASES = [
@@ -53,16 +55,26 @@ def _isotonic_brute_force(means, weights):
     return np.array(out)
 
 
-def test_pool_adjacent_violators_matches_brute_force():
+def test_pooling_matches_brute_force():
     rng = np.random.default_rng(7)
     for _ in range(20):
         n = int(rng.integers(1, 12))
-        pdf = pd.DataFrame({"knot": rng.permutation(n).astype(float), "n_rows": rng.integers(1, 4, n),
-                            "mean_temp": rng.normal(0, 3, n).round(1)})
-        fitted = curve_audit._pool_adjacent_violators(pdf.copy())
-        ordered = pdf.sort_values("knot")
-        expected = _isotonic_brute_force(ordered["mean_temp"].to_numpy(), ordered["n_rows"].to_numpy(float))
-        assert np.allclose(fitted["fitted_temp"].to_numpy(), expected)
+        x, weights, means = rng.permutation(n).astype(float), rng.integers(1, 4, n).astype(float), rng.normal(0, 3, n).round(1)
+        blocks = pool(pd.DataFrame({"first": x, "last": x, "weight": weights, "mean": means, "range": 0}))
+        order = np.argsort(x)
+        fitted = [blocks.loc[(blocks["first"] <= v) & (v <= blocks["last"]), "mean"].item() for v in np.sort(x)]
+        assert np.allclose(fitted, _isotonic_brute_force(means[order], weights[order]))
+
+
+@pytest.mark.parametrize("shape", ["mixed", "falling", "rising"])
+def test_fit_in_ranges_matches_brute_force(spark, shape):
+    rng = np.random.default_rng(3)
+    means = {"mixed": rng.normal(0, 3, 60) + np.arange(60) / 8, "falling": -np.arange(60.0), "rising": np.arange(60.0)}[shape]
+    weights = rng.integers(1, 4, 60)
+    rows = spark.createDataFrame([(float(i), float(m), int(w), "z") for i, (m, w) in enumerate(zip(means, weights))], "x double, y double, w long, mean string")
+    got = monotone_fit(rows, "x", "y", "w", "fit", range_rows=7).orderBy("x").toPandas()
+    assert list(got.columns) == ["x", "y", "w", "mean", "fit"] and len(got) == 60
+    assert np.allclose(got["fit"], _isotonic_brute_force(means, weights.astype(float)))
 
 
 def test_curve_monotone_fit_laws(spark, odd):
@@ -71,3 +83,17 @@ def test_curve_monotone_fit_laws(spark, odd):
     assert len(fit) == len(knots)
     assert (np.diff(fit["fitted_temp"].to_numpy()) >= -1e-9).all()
     assert np.isclose((fit["fitted_temp"] * fit["n_rows"]).sum(), (fit["mean_temp"] * fit["n_rows"]).sum())
+
+
+def test_inspections_that_a_repaired_curve_changes(spark, sf001):
+    fit = curve_audit.curve_monotone_fit(spark, sf001).toPandas()
+    fitted = ", ".join(f"({k!r}, {f * n!r}, {n})" for k, n, f in zip(fit["knot"], fit["n_rows"], fit["fitted_temp"]))
+    repaired = f"knots AS (SELECT CAST(x AS DOUBLE) AS x, CAST(s AS DOUBLE) AS s, n FROM (VALUES {fitted}) v(x, s, n)), ends AS (SELECT min(x) AS lo, max(x) AS hi FROM knots)"
+    columns = "data_source, delivery_file, line_no, registration_number, condenser_desired_temperature AS c, evaporator_desired_temperature AS e"
+    select = f"SELECT {columns} FROM (SELECT {columns.replace(' AS c', '').replace(' AS e', '')} FROM enr_a UNION ALL SELECT {columns.replace(' AS c', '').replace(' AS e', '')} FROM enr_b) ORDER BY 1, 2, 3, 4"
+    old, new = duck(f"WITH {published_ctes()} {select}", sf001), duck(f"WITH {published_ctes().replace(KNOTS_CTE, repaired)} {select}", sf001)
+    changed = ((old["c"] - new["c"]).abs() > 1e-6) | ((old["e"] - new["e"]).abs() > 1e-6)
+    expected = pd.DataFrame({**{c: old[c] for c in ("data_source", "delivery_file", "line_no", "registration_number")},
+                             "old_condenser_temperature": old["c"], "new_condenser_temperature": new["c"],
+                             "old_evaporator_temperature": old["e"], "new_evaporator_temperature": new["e"]})[changed]
+    assert assert_same_bag(repaired_curve.republish_on_repaired_curve(spark, sf001), expected)
