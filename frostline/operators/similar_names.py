@@ -31,4 +31,4 @@ def similar_pairs(names: DataFrame) -> DataFrame:
     met = probes.join(parts, "part").select("u", "v", "d").distinct()
     lengths = F.length("u") - F.length("v")
     return met.where((lengths < 0) | ((lengths == 0) & (F.col("u") < F.col("v")))).where(
-        F.levenshtein("u", "v") <= F.col("d")).select("u", "v")
+        F.levenshtein("u", "v", MOST_EDITS).between(F.lit(0), F.col("d"))).select("u", "v")  # -1: more than that

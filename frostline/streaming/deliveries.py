@@ -25,7 +25,7 @@ from frostline.operators.curve import CurveIndex
 from frostline.plans.curation import TAGGED_COLUMNS, normalised
 from frostline.plans.deliveries import provider_feeds
 from frostline.plans.enrichment import enrich, publish
-from frostline.plans.incremental import ArrivalCuration, _hadoop_children
+from frostline.plans.incremental import ArrivalCuration, hadoop_children
 from frostline.sources import delivery_files
 from frostline.streaming.feeds import StreamRun, _run_to_end
 
@@ -80,5 +80,5 @@ def run_published_stream(spark: SparkSession, inbox: str, index: CurveIndex, run
 
 def current_published(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The published table as of the last applied micro-batch."""
-    batches = _hadoop_children(spark, run.output, "batch_id")
+    batches = hadoop_children(spark, run.output, "batch_id")
     return spark.read.parquet(f"{run.output}/batch_id={batches[-1]}").select(*PUBLISHED_COLUMNS)
