@@ -21,6 +21,7 @@ from frostline.operators.similar_names import similar_pairs
 from frostline.plans.curation import flagged_both, read_normalised
 from frostline.plans.enrichment import curve_index, enriched_feed
 from frostline.plans.sql_fragments import STEM, feed_ctes, parse_sql, published_ctes
+from frostline.session import work_dir
 
 # Two readings nearly repeat each other within this distance.
 NEAR = 0.5
@@ -38,8 +39,13 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolved_names(spellings: DataFrame) -> DataFrame:
     """(installer, resolved_installer, n_rows) for ``spellings`` (installer, n_rows): each group of similar
     spellings gets its most frequent one."""
-    folded = spellings.withColumn("name", fold_company_name("installer"))
-    groups = connected_components(similar_pairs(folded.select("name").distinct()))
+    def stored(rows: DataFrame, name: str) -> DataFrame:  # both are read in every round of the search for groups
+        rows.write.parquet(f"{root}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    root = work_dir(spellings.sparkSession, "installer-names")
+    folded = stored(spellings.withColumn("name", fold_company_name("installer")), "spellings")
+    groups = connected_components(stored(similar_pairs(folded.select("name").distinct()), "pairs"))
     grouped = folded.join(groups, F.col("name") == F.col("node"), "left").withColumn("company", F.coalesce("component", "name"))
     best = grouped.groupBy("company").agg(F.min_by("installer", F.struct(-F.col("n_rows"), "installer")).alias("resolved_installer"))
     return grouped.join(best, "company").select("installer", "resolved_installer", "n_rows")
