@@ -16,8 +16,10 @@ any content pass through: lengths decide where a record ends, never its text.
 
 Rules for odd input: empty payloads and payloads below ``SHORTEST_SHARED`` bytes are never
 revisits; a date that is cut short is filled up with the earliest time it can mean; a record
-cut off by the end of its file is marked as truncated and keeps what is there; an archive
-without records gives none.
+cut off by the end of its file is marked as truncated and keeps what is there; lines that can't begin
+a record are skipped up to one that can; a version block that names no fields stands for version 1;
+of captures equal in ``newest`` the one with the greatest record id holds the payload; an archive
+without records gives none. Archives with the same name in different folders are different archives.
 """
 
 from __future__ import annotations
@@ -73,10 +75,13 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
         # Only the address may hold spaces, so fields are counted from the end.
         count = 10 if number == 0 and len(line.split()) >= 10 else len(fields)
         values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", count - 1)
+        if len(values) < count or ":" not in values[0] or not re.fullmatch("[0-9]+", values[-1]):
+            continue  # no record begins here
         declared = int(values[-1])
         block = data.read(declared)
         if number == 0:
-            fields = block.decode("utf-8", "replace").splitlines()[1].split()
+            named_fields = block.decode("utf-8", "replace").split("\n")[1:2]
+            fields = named_fields[0].split() if named_fields and "Archive-length" in named_fields[0] else fields
             record = {"url": values[0], "ip": values[1], "date": values[2], "content_type": values[3]}
         else:
             named = dict(zip(fields, values))
@@ -117,7 +122,7 @@ def _read(spark: SparkSession, path: str, parse, schema: str, leave_out: tuple[s
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows, held = [], 0
-                for record in parse(name.rsplit("/", 1)[-1], content.as_buffer().to_pybytes()):
+                for record in parse(name, content.as_buffer().to_pybytes()):
                     held += record["payload_bytes"]
                     rows.append({n: record[n] for n in names})
                     if held >= BATCH_BYTES or len(rows) >= 10_000:

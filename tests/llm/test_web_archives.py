@@ -36,6 +36,23 @@ def test_records_of_both_versions_end_where_they_declare():
     assert cut[1]["truncated"] and cut[1]["payload"] == LONG[:-3]
 
 
+def test_lines_that_begin_no_record_are_skipped():
+    good = b"http://b 192.0.2.1 2001 text/html 3\nabc\n"
+    for bad in (b"http://a 192.0.2.1 2001 text/html many\nxyz\n", b"\xff\x00\n", b"one two\n", b"a b c d 5\n"):
+        found = list(arc_records("a.arc", arc(1, []) + b"\n" + bad + good))
+        assert [(r["url"], r["payload"]) for r in found[1:]] == [("http://b", b"abc")]
+    short = b"filedesc://a.arc 0.0.0.0 2000 text/plain 4\n1 0\n" + good
+    assert [r["url"] for r in arc_records("a.arc", short)] == ["filedesc://a.arc", "http://b"]
+
+
+def test_equal_names_in_different_folders(spark, scratch_dir):
+    for folder in ("one", "two"):
+        os.makedirs(f"{scratch_dir}/arc/{folder}")
+        with open(f"{scratch_dir}/arc/{folder}/a.arc", "wb") as file:
+            file.write(arc(1, [(b"http://a", b"2001", b"x")]))
+    assert read_arc(spark, f"{scratch_dir}/arc/*").select("record_id").distinct().count() == 4
+
+
 def test_dates():
     assert warc_date("20010203040506") == "2001-02-03T04:05:06Z"
     assert warc_date("2001") == "2001-01-01T00:00:00Z" and warc_date("-") == "1970-01-01T00:00:00Z"
