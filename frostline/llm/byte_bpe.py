@@ -125,7 +125,8 @@ def _split(batches, chunk_chars: int, parts: int):
 
     positions, ids, codes, chars = Positions(), [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            text = value.as_py()  # one at a time
             words = words_of(text or "")
             ids.append(doc_id)
             codes.append(np.fromiter(map(positions.__getitem__, words), np.uint32, len(words)))
