@@ -6,8 +6,11 @@ The job keeps, under its own folder:
 ``rows/arrival=<n>``
     the normalised rows of each arrival;
 ``landings/through=<n>``
-    per (feed, stem, revision) the first arrival that carried that revision, as of
-    arrival ``n`` (at most one entry per revision character of a family);
+    per (feed, stem, revision) the first and the last arrival that carried that revision
+    and its number of rows, as of arrival ``n`` (at most one entry per revision character
+    of a family);
+``displaced/through=<n>``
+    the revisions that lost their place to a higher one in the job that ended at ``n``;
 ``errors/error_at=<n>``
     rows that moved to the error table at arrival ``n``: rows without a key on
     arrival, rows that are already superseded on arrival, and clean rows
@@ -22,6 +25,10 @@ replaces only the partitions of the arrivals being applied, so a run that
 stopped half-way is simply repeated. Arrivals at or before the saved progress
 are never applied again. The clean table is the stored rows that have not
 moved to the error table.
+
+A job reads the rows it applies and, of those stored before, only the arrivals between the
+first and the last landing of a revision that it displaces. Resubmissions mostly follow
+soon, so a daily job reads recent days, however long the history is.
 """
 
 from __future__ import annotations
@@ -92,22 +99,66 @@ class ArrivalCuration:
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival").parquet(f"{self.root}/rows"))
 
-        stored = self._stored("rows", STORED_ROWS, through, "arrival")
-        arrived = (stored.where((F.col("arrival") > start) & F.col("registration_number").isNotNull())
-                   .groupBy("feed", "stem", "code").agg(F.min("arrival").alias("first_arrival")))
+        fresh = self._arrivals(self._arrivals_between(start, through))
+        arrived = fresh.where(F.col("registration_number").isNotNull()).select(
+            "feed", "stem", "code", F.col("arrival").alias("first_arrival"), F.col("arrival").alias("last_arrival"),
+            F.lit(1).cast("long").alias("n_rows"))
         if applied is not None:
             arrived = arrived.unionByName(self._landings(applied))
-        landings = arrived.groupBy("feed", "stem", "code").agg(F.min("first_arrival").alias("first_arrival"))
+        landings = arrived.groupBy("feed", "stem", "code").agg(
+            F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"),
+            F.sum("n_rows").alias("n_rows"))
         landings.write.mode("overwrite").parquet(f"{self.root}/landings/through={through}")
 
-        moved = self._with_error_at(stored, self._landings(through))
-        fresh = moved.where((F.col("error_at") > start) & (F.col("error_at") <= through))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        moved = self._with_error_at(fresh, self._landings(through)).where(F.col("error_at").isNotNull())
+        if applied is not None:
+            moved = moved.unionByName(self._displaced_rows(applied, through))
+        (moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("error_at").parquet(f"{self.root}/errors"))
         self.spark.createDataFrame([(through,)], "through long").write.mode("overwrite").parquet(
             f"{self.root}/progress/through={through}")
         return True
 
+    def _arrivals_between(self, after: int, through: int) -> list[int]:
+        return [n for n in hadoop_children(self.spark, f"{self.root}/rows", "arrival") if after < n <= through]
+
+    def _arrivals(self, arrivals: list[int]) -> DataFrame:
+        """Stored rows of the given arrivals; no other folder is listed or read."""
+        if not arrivals:
+            return self.spark.createDataFrame([], STORED_ROWS)
+        rows = f"{self.root}/rows"
+        return self.spark.read.schema(STORED_ROWS).option("basePath", rows).parquet(*[f"{rows}/arrival={n}" for n in arrivals])
+
+    def _displaced_rows(self, applied: int, through: int) -> DataFrame:
+        """Rows that were clean after ``applied`` and leave the clean table by ``through``, with ``error_at``.
+
+        Only a family's greatest revision was clean, so at most one revision per family moves."""
+        revision = F.struct("code", "first_arrival", "last_arrival", "n_rows")
+        families = self._landings(through).groupBy("feed", "stem").agg(F.collect_list(revision).alias("landings"))
+        was_clean = F.array_max(F.filter("landings", lambda x: x["first_arrival"] <= applied))
+        higher = F.filter("landings", lambda x: x["code"] > F.col("clean.code"))
+        displaced = families.withColumn("clean", was_clean).where("clean is not null").select(
+            "feed", "stem", "clean.*", F.array_min(F.transform(higher, lambda x: x["first_arrival"])).alias("error_at"))
+        # Hot revisions that stay are listed too: the join below has to know whose rows to spread.
+        path = f"{self.root}/displaced/through={through}"
+        displaced.where(F.col("error_at").isNotNull() | (F.col("n_rows") > self.hot_rows)).write.mode("overwrite").parquet(path)
+        displaced = self.spark.read.parquet(path)
+
+        # How many displaced revisions have rows around an arrival; one row per arrival at most.
+        borders = displaced.where("error_at is not null").select(F.explode(F.array(
+            F.struct(F.col("first_arrival").alias("arrival"), F.lit(1).alias("step")),
+            F.struct((F.col("last_arrival") + 1).alias("arrival"), F.lit(-1).alias("step")))).alias("border"))
+        steps = {r.arrival: r.step for r in borders.groupBy("border.arrival").agg(F.sum("border.step").alias("step")).collect()}
+        needed, running = [], 0
+        for arrival in sorted({*steps, *(stored := set(self._arrivals_between(-(1 << 62), applied)))}):
+            running += steps.get(arrival, 0)
+            if running and arrival in stored:
+                needed.append(arrival)
+
+        rows = self._arrivals(needed).where(F.col("registration_number").isNotNull())
+        return join_group_values(rows, displaced, ["feed", "stem", "code"], ["error_at"], "n_rows", self.hot_rows).where(
+            F.col("error_at").isNotNull())
+
     def _with_error_at(self, stored: DataFrame, landings: DataFrame) -> DataFrame:
         """Add ``error_at``: the arrival at which each row leaves the clean table (null: never)."""
         per_family = landings.groupBy("feed", "stem").agg(

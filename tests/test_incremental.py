@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from frostline.plans import curation, incremental
 from helpers import assert_same_bag, duck
 
@@ -63,3 +65,29 @@ def test_time_travel_by_day_matches_applying_up_to_that_day(spark, odd, scratch_
     assert rows_of(a, a.columns) == rows_of(b, b.columns)
     a, b = full.errors_as_of(lo + 150).toPandas(), partial.errors().toPandas()
     assert rows_of(a, a.columns) == rows_of(b, b.columns)
+
+
+def test_a_job_reads_only_arrivals_with_displaced_rows(spark, scratch_dir):
+    """Days 1 and 2 are made unreadable on purpose before day 5 is applied: no row in them moves."""
+    def rows(*keys_and_days):
+        made_up = [("A", key, f"file {day}", i, day) for i, (key, day) in enumerate(keys_and_days)]
+        given = spark.createDataFrame(made_up, "feed string, registration_number string, delivery_file string, line_no long, arrival long")
+        from pyspark.sql import functions as F
+        missing = [c for c in incremental.TAGGED_COLUMNS if c not in given.columns]
+        return given.withColumns({c: F.lit(None).cast("string") for c in missing}).select(*incremental.TAGGED_COLUMNS, "arrival")
+
+    state = incremental.ArrivalCuration(spark, f"{scratch_dir}/days", hot_rows=3)
+    early = [("K1A", 1), ("K2B", 1), (None, 1), ("K2A", 2), ("K4A", 2)]
+    # K5A is a hot revision that is displaced, K6A one that stays.
+    later = [("K3A", 3), ("K3A", 4)] + [("K5A", 3), ("K6A", 4)] * 5
+    state.apply(rows(*early, *later), 2)
+    state.apply(rows(*early, *later), 4)
+    for day in (1, 2):
+        for file in glob.glob(f"{state.root}/rows/arrival={day}/*.parquet"):
+            with open(file, "wb") as out:
+                out.write(b"not a table")
+    last = [("K3B", 5), ("K3A", 5), ("K5C", 5), ("K5B", 5), ("K7A", 5), (None, 5), ("K2A", 5)]
+    assert state.apply(rows(*last), 5)
+    moved = sorted((r.registration_number or "", r.delivery_file) for r in state.errors().collect())
+    assert moved == sorted([("", "file 1"), ("K2A", "file 2"), ("K3A", "file 3"), ("K3A", "file 4"), *[("K5A", "file 3")] * 5,
+                            ("K3A", "file 5"), ("K5B", "file 5"), ("", "file 5"), ("K2A", "file 5")])
