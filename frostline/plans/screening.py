@@ -70,24 +70,30 @@ def installer_rater_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drift(rows: DataFrame) -> DataFrame:
     """Per installer of ``rows`` (installer, date, deviation), the day that best splits its deviations in two.
     An installer's rows are summed up per day first, so its history takes one row a day, however many
-    inspections it files."""
+    inspections it files. Means are taken from the installer's least deviation, so that deviations which differ
+    in their last digits only still have a spread."""
     days = rows.groupBy("installer", "date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("deviation").alias("s"), F.sum(F.col("deviation") ** 2).alias("q"),
+        F.count(F.lit(1)).alias("n"), F.avg("deviation").alias("mean"), F.var_pop("deviation").alias("spread"),
         F.min("deviation").alias("low"), F.max("deviation").alias("high"))
     whole = Window.partitionBy("installer")
     before = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    n, s = F.sum("n").over(whole), F.sum("s").over(whole)
+    # A day of equal deviations has exactly their value as its mean.
+    mean = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean"))
+    days = days.withColumn("least", F.min("low").over(whole)).withColumn("above", mean - F.col("least"))
+    s = F.col("n") * F.col("above")
+    n_all, s_all = F.sum("n").over(whole), F.sum(s).over(whole)
+    between = F.greatest(F.lit(0.0), F.sum(s * F.col("above")).over(whole) - s_all * s_all / n_all)
     splits = days.select(
-        "installer", "date", F.sum("n").over(before).alias("n_before"), F.sum("s").over(before).alias("s_before"), n.alias("n_all"), s.alias("s_all"),
-        (F.sum("q").over(whole) - s * s / n).alias("total"), (F.min("low").over(whole) < F.max("high").over(whole)).alias("varies")).where(
-        "n_before is not null and varies")
-    splits = splits.withColumns({"n_after": F.expr("n_all - n_before"), "mean_before": F.expr("s_before / n_before"),
-                                 "mean_after": F.expr("(s_all - s_before) / (n_all - n_before)")})
-    splits = splits.withColumn("gain", F.expr("n_before * n_after / n_all * power(mean_after - mean_before, 2)"))
+        "installer", "date", "least", F.sum("n").over(before).alias("n_before"), F.sum(s).over(before).alias("s_before"),
+        n_all.alias("n_all"), s_all.alias("s_all"), (between + F.sum(F.col("n") * F.col("spread")).over(whole)).alias("total"),
+        (F.col("least") < F.max("high").over(whole)).alias("varies")).where("n_before is not null and varies")
+    splits = splits.withColumns({"n_after": F.expr("n_all - n_before"), "above_before": F.expr("s_before / n_before"),
+                                 "above_after": F.expr("(s_all - s_before) / (n_all - n_before)")})
+    splits = splits.withColumn("gain", F.expr("n_before * n_after / n_all * power(above_after - above_before, 2)"))
     best = splits.withColumn("best", F.max("gain").over(whole)).where("gain >= best - total / 1e9")
     return best.groupBy("installer").agg(F.min_by(F.struct("*"), "date").alias("r")).select(
-        "installer", F.col("r.date").alias("change_date"), "r.n_before", "r.n_after", "r.mean_before", "r.mean_after",
-        F.least(F.lit(1.0), F.expr("r.gain / r.total")).alias("explained"))
+        "installer", F.col("r.date").alias("change_date"), "r.n_before", "r.n_after", F.expr("r.least + r.above_before").alias("mean_before"),
+        F.expr("r.least + r.above_after").alias("mean_after"), F.least(F.lit(1.0), F.expr("try_divide(r.gain, r.total)")).alias("explained"))
 
 
 def installer_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

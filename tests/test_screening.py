@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -22,6 +24,17 @@ def test_matches_expected_sql(spark, data_root, query, sql, scale):
     assert_same_bag(query(spark, f"{data_root}/{scale}"), duck(sql, f"{data_root}/{scale}"))
 
 
+def test_drift_of_deviations_that_differ_in_the_last_digits(spark):
+    # Each installer's two deviations are neighbouring numbers, as differences of rounded readings are.
+    lows = [5.2, 7.3, 0.3, 12.1, 101.7, 33.3]
+    rows = [(str(low), dt.date(2025, 1, 1 + day), low if day < 2 else math.nextafter(low, 1e9)) for low in lows for day in range(4)]
+    got = screening.drift(spark.createDataFrame(rows, "installer string, date date, deviation double")).collect()
+    assert {r.installer for r in got} == {str(low) for low in lows}
+    for r in got:
+        assert (r.change_date, r.n_before, r.n_after) == (dt.date(2025, 1, 3), 2, 2)
+        assert r.explained == pytest.approx(1) and r.mean_before < r.mean_after
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
