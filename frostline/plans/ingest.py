@@ -2,19 +2,20 @@
 
 A run first *plans*: files not yet registered are assigned, in name order, to
 new numbered batches, and the plan is written to the registry before any data.
-It then *loads* every planned batch that has no commit marker: the batch's lines
-are parsed, well-formed rows are written to the landing table (partitioned by
-provider) and malformed lines to the quarantine table, both into the batch's own
-partition with overwrite, and the commit marker is written last. A file therefore
-belongs to exactly one batch; a batch interrupted half-way is reloaded whole on
-the next run, and a committed batch is never loaded again.
+It then *loads* all planned batches that are not committed, in one job however many
+they are: their lines are parsed, well-formed rows are written to the landing table
+(partitioned by provider) and malformed lines to the quarantine table, both into a
+folder of the load with overwrite, and one commit marker is written last. A file
+therefore belongs to exactly one batch and a batch to one committed load; a load
+interrupted half-way is done again whole by the next run, and a committed batch is
+never loaded again.
 
-Layout under the landing root::
+Layout under the landing root, where ``n`` is the first batch of a load::
 
-    registry/batch=<n>      planned files of batch n
+    registry/batch=<b>      planned files of batch b
     rows/batch=<n>/provider=<A|B>
     quarantine/batch=<n>
-    committed/batch=<n>     marker written after the batch's data
+    committed/batch=<n>     marker written after the load's data; names its last batch
 """
 
 from __future__ import annotations
@@ -53,8 +54,15 @@ class FileIngest:
     def planned(self) -> list[int]:
         return _batches(self.spark, self._path("registry"))
 
+    def _loads(self) -> dict[int, int]:
+        """First and last batch of every committed load."""
+        if not _batches(self.spark, self._path("committed")):
+            return {}
+        loads = self.spark.read.schema("through int, batch int").parquet(self._path("committed"))
+        return {r.batch: r.through for r in loads.select("batch", F.coalesce("through", "batch").alias("through")).collect()}
+
     def committed(self) -> list[int]:
-        return _batches(self.spark, self._path("committed"))
+        return sorted(b for first, last in self._loads().items() for b in range(first, last + 1))
 
     def plan(self, feed_files: DataFrame) -> list[int]:
         """Register files not seen before into new batches; returns the new batch numbers."""
@@ -71,36 +79,32 @@ class FileIngest:
         plan.write.mode("append").partitionBy("batch").parquet(self._path("registry"))
         return [b for b in self.planned() if b >= start]
 
-    def load(self, feed_files: DataFrame, batch: int) -> None:
-        """Parse and write one planned batch, then commit it."""
-        files = self.spark.read.parquet(f"{self._path('registry')}/batch={batch}").select("file_name").collect()
-        # At most files_per_batch names, as a filter that reaches the scan.
-        lines = feed_files.where(F.col("file_name").isin([f.file_name for f in files]))
+    def load(self, feed_files: DataFrame, first: int, through: int) -> None:
+        """Parse and write the planned batches ``first`` to ``through``, then commit them together."""
+        files = self.spark.read.schema("file_name string, batch int").parquet(self._path("registry")).where(
+            F.col("batch").between(first, through))
+        lines = feed_files.join(files.select("file_name"), "file_name", "left_semi")
         (delivery_files.scan(lines).write.mode("overwrite").partitionBy("provider")
-         .parquet(f"{self._path('rows')}/batch={batch}"))
-        delivery_files.quarantine(lines).write.mode("overwrite").parquet(f"{self._path('quarantine')}/batch={batch}")
-        self.spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(
-            f"{self._path('committed')}/batch={batch}")
+         .parquet(f"{self._path('rows')}/batch={first}"))
+        delivery_files.quarantine(lines).write.mode("overwrite").parquet(f"{self._path('quarantine')}/batch={first}")
+        self.spark.createDataFrame([(through,)], "through int").write.mode("overwrite").parquet(
+            f"{self._path('committed')}/batch={first}")
 
     def run(self, feed_files: DataFrame, stop_after: int | None = None) -> int:
-        """Plan new files, then load every planned batch not yet committed, in order.
-        Stops after ``stop_after`` batches when given; returns the batches loaded."""
+        """Plan new files, then load the planned batches not yet committed, the first
+        ``stop_after`` of them when given; returns the batches loaded."""
         self.plan(feed_files)
         done = set(self.committed())
-        loaded = 0
-        for batch in self.planned():
-            if batch in done:
-                continue
-            if stop_after is not None and loaded >= stop_after:
-                break
-            self.load(feed_files, batch)
-            loaded += 1
-        return loaded
+        # Batches are committed in order, so those that are left follow each other.
+        pending = [b for b in self.planned() if b not in done][:stop_after]
+        if pending:
+            self.load(feed_files, pending[0], pending[-1])
+        return len(pending)
 
     def landing(self) -> DataFrame:
-        """Rows of committed batches only."""
+        """Rows of committed loads only."""
         schema = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in LANDING_COLUMNS)
-        committed = self.committed()
+        committed = sorted(self._loads())
         if not committed:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", self._path("rows")).parquet(
