@@ -8,7 +8,8 @@ quarantine). Every micro-batch is applied to an ``ArrivalCuration`` state with
 the batch id as its arrival, so a family whose winning revision lands later
 leaves the published table in that batch. The published table is rewritten per
 batch under the batch id; a replayed batch finds its arrival already applied and
-rewrites the same table.
+rewrites the same table. Every batch costs several jobs and a rewrite of the table, so
+a backlog is taken in batches of up to ``MAX_BYTES_PER_TRIGGER``, however many files that is.
 
 Each file travels as one value until it is split, so a single delivery file is
 bounded by what one task can hold (Spark's 2 GB value limit); delivered files are
@@ -30,12 +31,18 @@ from frostline.sources import delivery_files
 from frostline.streaming.feeds import StreamRun, _run_to_end
 
 
+# Bytes of delivery files per micro-batch, unless a number of files is given.
+MAX_BYTES_PER_TRIGGER = 4 << 30
+
+
 def inbox_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of ``inbox`` (searched recursively) as rows (file_name, content)."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return reader.load(inbox).select(F.col("_metadata.file_path").alias("file_name"),
                                      F.col("value").alias("content"))
 

@@ -8,7 +8,7 @@ import pytest
 
 from frostline.feeds import FEED_A, FEED_B
 from frostline.plans.enrichment import curve_index
-from frostline.streaming import feeds, late_revisions, queries
+from frostline.streaming import deliveries, feeds, late_revisions, queries
 from helpers import assert_same_bag, duck, rows_of
 
 CASES = [
@@ -87,3 +87,17 @@ def test_resume_after_stop_matches_one_pass(spark, odd, scratch_dir):
     again = feeds.hourly_landing_counts_table(spark, run_counts).toPandas()
     assert rows_of(again, again.columns) == rows_of(duck(queries.STREAM_HOURLY_LANDING_COUNTS_SQL, odd),
                                                     again.columns)
+
+
+def test_waiting_delivery_files_share_a_batch(spark, scratch_dir):
+    # Made-up deliveries of provider A: each file holds the next revision of one registration.
+    run, index = feeds.StreamRun(f"{scratch_dir}/published"), curve_index(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    os.makedirs(f"{scratch_dir}/inbox")
+    for files in ("ABCDE", "FG"):
+        for revision in files:
+            fields = {"registration_number": f"R1{revision}", "refrigerant": "R22", "liquid_pressure": "200", "suction_pressure": "70"}
+            with open(f"{scratch_dir}/inbox/{revision}.csv", "w") as out:
+                out.write(",".join(FEED_A.headers) + "\n" + ",".join(fields.get(c, "x") for c in FEED_A.headers.values()) + "\n")
+        deliveries.run_published_stream(spark, f"{scratch_dir}/inbox", index, run)
+        assert [r.registration_number for r in deliveries.current_published(spark, run).collect()] == [f"R1{files[-1]}"]
+    assert sorted(os.listdir(run.output)) == ["batch_id=0", "batch_id=1"]
