@@ -114,14 +114,27 @@ def _exact(column: str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,10)"))
 
 
+def _cell(reading: str, value: Column) -> Column:
+    """Cells are 2 wide by pressure, which varies most, and 1 wide by temperature."""
+    return F.shiftright(F.floor(value).cast("long"), 1 if reading.endswith("pressure") else 0)
+
+
+def surrounding_cells(points: DataFrame) -> DataFrame:
+    """Each different set of readings with every ``cell`` that lies within ``NEAR`` of it: 9 on average."""
+    looking, near = points.select(*READINGS).distinct(), F.lit(NEAR).cast("decimal(2,1)")
+    for c in READINGS:
+        looking = looking.withColumn(f"cell_{c}", F.explode(F.sequence(_cell(c, F.col(c) - near), _cell(c, F.col(c) + near))))
+    return looking.select(*READINGS, F.array(*[f"cell_{c}" for c in READINGS]).alias("cell"))
+
+
 def near_registrations(points: DataFrame, crowded_cell: int = CROWDED_CELL) -> DataFrame:
     """For ``points`` (four readings and a stem), how many different stems have readings within ``NEAR`` of
     each set of readings, its own included.
 
-    Readings fall into cells of width 1 in all four dimensions. A set of readings looks into every cell that its
+    Readings fall into cells of four dimensions. A set of readings looks into every cell that its
     surroundings touch. The stems of a crowded cell are dealt to several tasks, and those
     who look into it visit each of them."""
-    held = points.distinct().withColumn("cell", F.array(*[F.floor(c).cast("long") for c in READINGS]))
+    held = points.distinct().withColumn("cell", F.array(*[_cell(c, F.col(c)) for c in READINGS]))
     crowded = held.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded_cell).select(
         F.col("cell").alias("crowded"), F.ceil(F.col("n") / crowded_cell).cast("int").alias("shares"))
     crowded = F.broadcast(crowded)  # one row per crowded_cell points at most
@@ -129,11 +142,7 @@ def near_registrations(points: DataFrame, crowded_cell: int = CROWDED_CELL) -> D
     held = held.join(crowded, F.col("cell") == F.col("crowded"), "left").select(
         "cell", share.alias("share"), F.col("stem").alias("near_stem"), *[F.col(c).alias(f"near_{c}") for c in READINGS])
 
-    looking = points.select(*READINGS).distinct()
-    for c in READINGS:
-        around = F.sequence(F.floor(F.col(c) - F.lit(NEAR).cast("decimal(2,1)")).cast("long"), F.floor(F.col(c) + F.lit(NEAR).cast("decimal(2,1)")).cast("long"))
-        looking = looking.withColumn(f"cell_{c}", F.explode(around))
-    looking = looking.withColumn("cell", F.array(*[f"cell_{c}" for c in READINGS])).join(crowded, F.col("cell") == F.col("crowded"), "left")
+    looking = surrounding_cells(points).join(crowded, F.col("cell") == F.col("crowded"), "left")
     looking = looking.select(*READINGS, "cell", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share"))
     near = reduce(lambda a, b: a & b, [F.abs(F.col(c) - F.col(f"near_{c}")) <= F.lit(NEAR).cast("decimal(2,1)") for c in READINGS])
     return looking.join(held, ["cell", "share"]).where(near).select(*READINGS, "near_stem").distinct().groupBy(*READINGS).agg(

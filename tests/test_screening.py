@@ -35,6 +35,14 @@ def test_drift_of_deviations_that_differ_in_the_last_digits(spark):
         assert r.explained == pytest.approx(1) and r.mean_before < r.mean_after
 
 
+def test_readings_look_into_few_cells(spark):
+    # Every cell a set of readings looks into is a row to shuffle.
+    draw = random.Random(4)
+    rows = [(str(i), *(Decimal(draw.randint(-3000, 3000)) / 10 for _ in READINGS)) for i in range(2000)]
+    points = spark.createDataFrame(rows, "stem string, " + ", ".join(f"{c} decimal(38,10)" for c in READINGS))
+    assert screening.surrounding_cells(points).count() < 12 * len(rows)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
