@@ -89,9 +89,9 @@ def test_resume_after_stop_matches_one_pass(spark, odd, scratch_dir):
                                                     again.columns)
 
 
-def test_waiting_delivery_files_share_a_batch(spark, scratch_dir):
+def test_waiting_delivery_files_share_a_batch(spark, sf001, scratch_dir):
     # Made-up deliveries of provider A: each file holds the next revision of one registration.
-    run, index = feeds.StreamRun(f"{scratch_dir}/published"), curve_index(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    run, index = feeds.StreamRun(f"{scratch_dir}/published"), curve_index(spark, sf001)
     os.makedirs(f"{scratch_dir}/inbox")
     for files in ("ABCDE", "FG"):
         for revision in files:
