@@ -9,16 +9,17 @@ linked documents form groups.
 2. *Chosen paths* (Christiani, Pagh and Sivertsen). In each of several independent trees, a
    node picks one or two positions of the signature, and a set goes on to the child of
    the value it has there. Similar sets keep meeting; others part. Small nodes are compared
-   exhaustively by signature. A node that hardly shrinks when branched consists of similar
-   sets; it is compared in windows, each with the node's first sets.
+   exhaustively by signature. A large node that hardly shrinks when branched is compared with
+   one of its sets, its centre. Sets that are unlike the centre are then compared with all sets
+   of the node, in blocks of bounded size; if they are the larger part, the node branches on.
 3. *Candidate clusters.* What the trees found similar is joined into clusters.
 4. *Confirmation on full sets.* Every set of a cluster is compared with one centre. Two sets
    linked with the centre are in one group already, so only the others are compared with
    all sets of the cluster, in blocks of bounded size. No pair between different groups
    is left out, and no group is expanded into its pairs.
 
-Signatures and trees can miss a link with a probability below one in a thousand; links
-that are reported are exact.
+Signatures and trees can miss a link at the least similarity with a probability below one in a
+thousand as long as nodes are no deeper than five levels; links that are reported are exact.
 
 Rules for odd input: a text with fewer words than a shingle is one shingle; a null text or one
 without words has no shingles and no links; repeated rows are equal sets; a document without
@@ -33,12 +34,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.corpus import read_documents, written
 from frostline.llm.word_arrays import Words, mix, word_slices
 from frostline.operators.components import connected_components
+from frostline.operators.skew import join_group_values
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
@@ -46,8 +48,8 @@ TREES = 10
 POSITIONS = 64  # signature length in bytes
 ALIKE = 0.6  # share of equal positions: four standard deviations below the similarity
 LEAF = 400
-FIRST_NODES = 32
-HOT_NODE = 100_000
+FIRST_NODES = 32  # sets of a large node from which its centre is chosen
+HOT_NODE = 100_000  # rows of one node that a task takes
 BLOCK = 1_000  # sets compared at a time
 FACTORS = np.random.default_rng(9).integers(0, 2**63, (2, POSITIONS), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -94,9 +96,9 @@ def _fixed(rows: np.ndarray) -> pa.Array:
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
     if not len(column):
         return np.zeros((0, size), np.uint8)
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].reshape(-1, size)
 
 
@@ -173,44 +175,56 @@ def leaders(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return lead
 
 
-FOUND = "u binary, v binary, node long, n long, set_id binary, signature binary"
+FOUND = "u binary, v binary, node long, n long, dense boolean, set_id binary, signature binary"
+
+
+def _connecting(u: pa.Array, v: pa.Array, left: list, right: list) -> pa.Table:
+    """(u, v): each set with the first one that the given pairs of places in ``u`` and ``v`` connect it with."""
+    lead = leaders(len(u) + len(v), np.concatenate([*left, [0]]).astype(int), len(u) + np.concatenate([*right, [-len(u)]]).astype(int))
+    found = np.flatnonzero(lead != np.arange(len(lead)))
+    both = pa.concat_arrays([u, v])
+    return pa.table({"u": both.take(pa.array(found)), "v": both.take(pa.array(lead[found]))})
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a == b).sum(-1) >= ALIKE * POSITIONS
 
 
 def _compare_nodes(batches):
-    """Rows of a node to compare give (u, v): each set with the first set that similar sets
-    connect it with. Rows of a node to branch pass through. Rows come node by node."""
-    names = ["u", "v", "node", "n", "set_id", "signature"]
+    """Rows of a small node give (u, v): each set with the first set that similar sets
+    connect it with. Rows of a large node pass through. Rows come node by node."""
+    names = ["u", "v", "node", "n", "dense", "set_id", "signature"]
 
     def compare(rows: pa.Table):
         table = rows.combine_chunks()
-        run = table["run"].to_numpy()
+        node = table["node"].to_numpy()
         signatures = _matrix(table["signature"].chunk(0), POSITIONS)
         left, right = [], []
-        for step in range(1, len(run)):
-            i = np.flatnonzero(run[:-step] == run[step:])
+        for step in range(1, len(node)):
+            i = np.flatnonzero(node[:-step] == node[step:])
             if not len(i):
                 break
-            i = i[(signatures[i] == signatures[i + step]).sum(1) >= ALIKE * POSITIONS]
+            i = i[_alike(signatures[i], signatures[i + step])]
             left.append(i)
             right.append(i + step)
-        lead = leaders(len(run), np.concatenate([*left, run[:0]]).astype(int), np.concatenate([*right, run[:0]]).astype(int))
-        found = np.flatnonzero(lead != np.arange(len(run)))
+        lead = leaders(len(node), np.concatenate([*left, node[:0]]).astype(int), np.concatenate([*right, node[:0]]).astype(int))
+        found = np.flatnonzero(lead != np.arange(len(node)))
         u, v = (table["set_id"].chunk(0).take(pa.array(i)) for i in (found, lead[found]))
-        nothing = [pa.nulls(len(found), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
+        nothing = [pa.nulls(len(found), kind) for kind in (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())]
         return pa.RecordBatch.from_arrays([u, v, *nothing], names)
 
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        open_rows = rows.filter(rows["branch"]).combine_chunks()
+        open_rows = rows.filter(rows["large"]).combine_chunks()
         if len(open_rows):
             nothing = pa.nulls(len(open_rows), pa.binary())
             yield from pa.Table.from_arrays([nothing, nothing, *(open_rows[c] for c in names[2:])], names).to_batches()
-        rows = rows.filter(pc.invert(rows["branch"]))
+        rows = rows.filter(pc.invert(rows["large"]))
         rows = rows if held is None else pa.concat_tables([held, rows])
         if len(rows):
-            run = rows["run"].to_numpy()
-            last = int(np.flatnonzero(run != run[-1])[-1]) + 1 if (run != run[-1]).any() else 0
+            node = rows["node"].to_numpy()
+            last = int(np.flatnonzero(node != node[-1])[-1]) + 1 if (node != node[-1]).any() else 0
             if last:
                 yield compare(rows.slice(0, last))
             held = rows.slice(last)
@@ -218,29 +232,87 @@ def _compare_nodes(batches):
         yield compare(held)
 
 
+def _centre(rows: pa.Table) -> pa.Table:
+    """Of some sets of a node the one that most of them are like."""
+    signatures = _matrix(rows["signature"].combine_chunks(), POSITIONS)
+    best = int(_alike(signatures[:, None], signatures).sum(1).argmax())
+    return rows.slice(best, 1).select(["node", "n", "set_id", "signature"]).rename_columns(["node", "n", "centre", "centre_signature"])
+
+
+def _like_centre(batches):
+    for batch in batches:
+        linked = _alike(_matrix(batch["signature"], POSITIONS), _matrix(batch["centre_signature"], POSITIONS))
+        columns = ["node", "n", "set_id", "signature", "centre"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(linked)], [*columns, "linked"])
+
+
+def _alike_across(rows: pa.Table, others: pa.Table) -> pa.Table:
+    """Similar sets between a block of a node's sets and some that are unlike its centre."""
+    u, v = rows["set_id"].combine_chunks(), others["other_id"].combine_chunks()
+    signatures, left, right = _matrix(rows["signature"].combine_chunks(), POSITIONS), [], []
+    for j, other in enumerate(_matrix(others["other_signature"].combine_chunks(), POSITIONS)):
+        i = np.flatnonzero(_alike(signatures, other))
+        left.append(i)
+        right.append(np.full(len(i), j))
+    return _connecting(u, v, left, right)
+
+
+def _in_part(count: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(count))
+
+
+def _every_part(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _compare_large(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For large nodes (node, n, set_id, signature) the pairs that connect all similar sets, and the
+    rows of nodes that consist of different sets for the most part and have to branch on."""
+    order = Window.partitionBy("node").orderBy(F.xxhash64("set_id", "node"))
+    first = nodes.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_NODES)
+    centres = first.select("node", "n", "set_id", "signature").groupBy("node").applyInArrow(
+        _centre, "node long, n long, centre binary, centre_signature binary")
+    rows = join_group_values(nodes, centres, ["node"], ["centre", "centre_signature"], "n", HOT_NODE)
+    rows = written(rows.mapInArrow(
+        _like_centre, "node long, n long, set_id binary, signature binary, centre binary, linked boolean"), "like-centre")
+    near = rows.where("linked and set_id <> centre").select(F.col("set_id").alias("u"), F.col("centre").alias("v"))
+
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("linked")).alias("apart"))
+    rows = join_group_values(rows, sizes.withColumn("sets", F.col("size")), ["node"], ["sets", "apart"], "size", HOT_NODE)
+    rest = rows.where("apart > 0 and 2 * apart <= sets").withColumns({
+        "blocks": F.expr(f"sets div {BLOCK} + 1"), "parts": F.expr(f"apart div {BLOCK} + 1")})
+    blocks = rest.select("node", _in_part("blocks").alias("block"), _every_part("parts").alias("part"), "set_id", "signature")
+    others = rest.where("not linked").select(
+        F.col("node").alias("node_"), _every_part("blocks").alias("block_"), _in_part("parts").alias("part_"),
+        F.col("set_id").alias("other_id"), F.col("signature").alias("other_signature"))
+    across = blocks.groupBy("node", "block", "part").cogroup(others.groupBy("node_", "block_", "part_")).applyInArrow(
+        _alike_across, "u binary, v binary")
+    return near.union(across), rows.where("2 * apart > sets").select("node", "n", "set_id", "signature")
+
+
 def similar_sets(sets: DataFrame, trees: int = TREES, leaf: int = LEAF) -> DataFrame:
     """(u, v): pairs that connect all sets (set_id, signature) whose signatures are alike."""
     found, level = [], sets
     while True:
         nodes = _branch(level, trees)
-        # A node with a large part of all sets is split at random; the other trees split it
-        # otherwise. A sample finds such nodes, of which there can be only few.
-        sample = _branch(level.where(F.pmod(F.xxhash64("set_id"), F.lit(64)) == 0), trees)
-        hot = sample.groupBy("node").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > HOT_NODE / 64)
-        salt = F.coalesce(F.pmod(F.xxhash64("set_id", "node"), F.ceil(F.col("times") * 64 / HOT_NODE)), F.lit(0))
-        nodes = nodes.join(F.broadcast(hot), "node", "left").withColumn("salt", salt)
-        group = Window.partitionBy("node", "salt")
-        place = F.row_number().over(group.orderBy(F.xxhash64("set_id", "node"))) - 1
-        nodes = nodes.select("node", "salt", "parent_n", "set_id", "signature", F.count(F.lit(1)).over(group).alias("n"),
-                             place.alias("place")).where("n > 1")
-        branch = (F.col("n") > leaf) & (F.coalesce("parent_n", 3 * F.col("n")) > 2 * F.col("n"))
-        windows = F.when((F.col("place") < FIRST_NODES) & ~branch, F.sequence(F.lit(0), F.expr(f"(n - 1) div {leaf}"))).otherwise(
-            F.array(F.expr(f"place div {leaf}").cast("long")))
-        rows = nodes.withColumn("branch", branch).withColumn("window", F.explode(windows)).sortWithinPartitions("node", "salt", "window")
-        rows = rows.select(F.xxhash64("node", "salt", "window").alias("run"), "branch", "node", "n", "set_id", "signature")
+        # The rows of a node with a large part of all sets are spread over tasks. Such nodes are
+        # never compared here, so it doesn't matter which rows meet. Every 64th set shows them.
+        some = _branch(level.where(F.pmod(F.xxhash64("set_id"), F.lit(64)) == 0), trees)
+        hot = some.groupBy("node").agg((64 * F.count(F.lit(1))).alias("about")).where(F.col("about") > HOT_NODE)
+        salt = F.coalesce(F.pmod(F.xxhash64("set_id", "node"), F.ceil(F.col("about") / HOT_NODE)), F.lit(0))
+        size = F.coalesce("about", F.count(F.lit(1)).over(Window.partitionBy("node", "salt")))
+        nodes = nodes.join(F.broadcast(hot), "node", "left").withColumn("salt", salt).withColumn("n", size).where("n > 1")
+        large = F.col("n") > leaf
+        dense = large & (F.coalesce("parent_n", 3 * F.col("n")) <= 2 * F.col("n"))
+        rows = nodes.select("node", "n", large.alias("large"), dense.alias("dense"), "set_id", "signature").sortWithinPartitions("node")
         out = written(rows.mapInArrow(_compare_nodes, FOUND), "similar-sets")
         found.append(out.where("v is not null").select("u", "v"))
-        level = out.where("v is null").select("node", "n", "set_id", "signature")
+        level = out.where("v is null and not dense").select("node", "n", "set_id", "signature")
+        whole = out.where("dense").select("node", "n", "set_id", "signature")
+        if not whole.isEmpty():
+            pairs, mixed = _compare_large(whole)
+            found.append(written(pairs, "similar-in-large-nodes"))
+            level = written(level.union(mixed), "open-nodes")
         if level.isEmpty():
             return reduce(DataFrame.union, found).distinct()
 
@@ -289,11 +361,8 @@ def _across(rows: pa.Table, others: pa.Table) -> pa.Table:
             has = np.isin(known, other, assume_unique=True)
             i = np.flatnonzero(_linked(np.add.reduceat(has[code].astype(np.int64), starts), sizes, len(other)))
             left.append(i)
-            right.append(np.full(len(i), len(u) + j))
-    lead = leaders(len(u) + len(v), np.concatenate([*left, [0]]).astype(int), np.concatenate([*right, [0]]).astype(int))
-    found = np.flatnonzero(lead != np.arange(len(lead)))
-    both = pa.concat_arrays([u, v])
-    return pa.table({"u": both.take(pa.array(found)), "v": both.take(pa.array(lead[found]))})
+            right.append(np.full(len(i), j))
+    return _connecting(u, v, left, right)
 
 
 def _components(pairs: DataFrame) -> DataFrame:
@@ -317,11 +386,9 @@ def confirmed_links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, siz
     # A pair of sets needs no centre if one of them was compared with it already.
     rest = stars.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("m")).where("m > 0 and n > 2")
     rest = rest.select("cluster", F.expr(f"n div {BLOCK} + 1").alias("blocks"), F.expr(f"m div {BLOCK} + 1").alias("parts"))
-    in_part = lambda column: F.pmod(F.xxhash64("set_id"), F.col(column))
-    every = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
-    rows = full.join(rest, "cluster").select("cluster", in_part("blocks").alias("block"), every("parts").alias("part"), "set_id", "shingles")
+    rows = full.join(rest, "cluster").select("cluster", _in_part("blocks").alias("block"), _every_part("parts").alias("part"), "set_id", "shingles")
     others = full.join(stars.where("not linked").select("set_id"), "set_id").join(rest, "cluster").select(
-        F.col("cluster").alias("cluster_"), every("blocks").alias("block_"), in_part("parts").alias("part_"),
+        F.col("cluster").alias("cluster_"), _every_part("blocks").alias("block_"), _in_part("parts").alias("part_"),
         F.col("set_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
     across = rows.groupBy("cluster", "block", "part").cogroup(others.groupBy("cluster_", "block_", "part_")).applyInArrow(_across, "u binary, v binary")
     return stars.where("linked and set_id <> centre").select(F.col("set_id").alias("u"), F.col("centre").alias("v")).union(across)

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from frostline.llm import near_dedup
@@ -66,6 +67,22 @@ def test_large_nodes_and_clusters_are_cut_without_losing_links(documents, monkey
     assert result(near_duplicate_groups(documents(rows), 2)) == brute_force(rows, 2)
 
 
+@pytest.mark.parametrize("hot_node", [64, 100_000])
+def test_small_families_are_found_in_a_node_of_a_large_one(spark, monkeypatch, hot_node):
+    """All sets have 38 of 64 positions in common, one less than similar sets have."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    monkeypatch.setattr(near_dedup, "FIRST_NODES", 8)
+    monkeypatch.setattr(near_dedup, "HOT_NODE", hot_node)
+    own = random.Random(10).sample(range(64), 26)
+    signature = lambda family: bytes(family if i in own else 0 for i in range(64))
+    families = [1] * 120 + [2 + i // 2 for i in range(40)]
+    rows = [(f"{i:016}".encode(), signature(family)) for i, family in enumerate(families)]
+    pairs = near_dedup.similar_sets(spark.createDataFrame(rows, "set_id binary, signature binary"), 1, 10).collect()
+    assert all(families[int(p.u)] == families[int(p.v)] for p in pairs)
+    lead = near_dedup.leaders(len(rows), np.array([int(p.u) for p in pairs]), np.array([int(p.v) for p in pairs]))
+    assert [families.index(f) for f in families] == lead.tolist()
+
+
 def test_one_of_each_group_stays(documents):
     rows = made_up(6)
     frame = documents(rows, {"kept": "1", "kept_id": "2", "k": "3"})
