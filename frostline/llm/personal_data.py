@@ -14,9 +14,11 @@ much they look like known ones. Per kind, the threshold is the score that ``RECA
 known candidates reach, measured on documents the trees have not seen. Of overlapping
 candidates the best one counts, and never one that overlaps a pattern's span.
 
-About ``SAMPLE`` documents are learned from. The trees are fitted on at most ``CANDIDATES`` of their
-candidates per kind, known and unknown ones each, chosen by a hash over all these documents; the thresholds
-come from all known candidates. All documents are searched, over their whole text.
+All candidates of all documents are learned from. The trees only ask whether a feature is above one of
+``BINS - 1`` borders, so candidates with the same answers are alike to them: Spark counts those in each such
+cell, and the trees are fitted on cells with their counts. Known and unknown candidates of a
+kind weigh as much as ``WEIGHT`` at most, so that a frequent sort does not drown the others. If there
+are more than ``CELLS`` cells, every second border is left out, which merges neighbouring cells.
 
 Rules for odd input: a null text counts as empty and has no spans; repeated rows are searched
 each for itself and alike; without known and unknown candidates only patterns are used; an empty table
@@ -39,8 +41,8 @@ from pyspark.sql import functions as F
 from frostline.llm.corpus import read_documents, written
 
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
-SAMPLE = 20_000
-CANDIDATES = 10_000
+CELLS = 100_000  # with one border for each feature there are 4 * 2**14 at most
+WEIGHT = 10_000
 RECALL = 0.98
 TREES, DEPTH, BINS, RATE = 20, 3, 16, 0.2
 
@@ -130,6 +132,13 @@ def features(text: str, start: int, end: int, kind: str) -> list[float]:
             float(before[-1:].isalpha()), float(after[:1].isalpha()), float(before[-1:] == "."), float(after[:1] == "-")]
 
 
+def described(text: str, spans: list[tuple[int, int, str]]) -> np.ndarray:
+    """Features of each span to two significant digits, so that each has few different values."""
+    x = np.array([features(text, *s) for s in spans])
+    digits = np.floor(np.log10(np.maximum(np.abs(x), 1e-3))) - 1
+    return np.round(np.round(x / 10.0**digits) * 10.0**digits, 6)
+
+
 def _known(text: str, span: tuple[int, int, str], checked: list[list[tuple[int, int, str]]]) -> bool:
     """``checked`` has the cards and the phone numbers of the text, each by start and without overlaps."""
     start, end, kind = span
@@ -156,79 +165,98 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-    """Gradient boosting of the logistic loss with Newton leaf values."""
-    borders = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)  # bins x features
-    answers = x[:, None, :] > borders
-    total, questions, values, leaves = np.zeros(len(y)), [], [], []
+def fit_trees(bins: np.ndarray, known: np.ndarray, weight: np.ndarray, borders: np.ndarray) -> tuple[BoostedTrees, np.ndarray]:
+    """Gradient boosting of the logistic loss with Newton leaf values, over weighted cells; also returns the
+    cells' scores. ``bins`` says how many of a feature's ``borders`` (features x borders) a cell is above."""
+    total, questions, values, leaves = np.zeros(len(known)), [], [], []
     for _ in range(TREES):
         p = 1 / (1 + np.exp(-total))
-        slope, curve = y - p, p * (1 - p)
-        node, asked = np.zeros(len(y), int), []
+        slope, curve = weight * (known - p), weight * p * (1 - p)
+        node, asked = np.zeros(len(known), int), []
         for level in range(DEPTH):
-            size = 2 << level
             best = (-1.0, 0, 0)
-            for b in range(BINS - 1):
-                for f in range(x.shape[1]):
-                    child = node + (answers[:, b, f].astype(int) << level)
-                    gain = (np.bincount(child, slope, size)**2 / (np.bincount(child, curve, size) + 5)).sum()
-                    best = max(best, (gain, b, f))
+            for f in range(bins.shape[1]):
+                place, size = node * BINS + bins[:, f], BINS << level
+                below = [np.bincount(place, v, size).reshape(-1, BINS).cumsum(1) for v in (slope, curve)]
+                above = [v[:, -1:] - v for v in below]
+                gains = sum((s**2 / (c + 5)).sum(0) for s, c in (below, above))[:borders.shape[1]]
+                best = max(best, (float(gains.max()), int(gains.argmax()), f))
             _, b, f = best
-            node = node + (answers[:, b, f].astype(int) << level)
-            asked.append((f, borders[b, f]))
+            node = node + ((bins[:, f] > b).astype(int) << level)
+            asked.append((f, borders[f, b]))
         leaf = RATE * np.bincount(node, slope, 1 << DEPTH) / (np.bincount(node, curve, 1 << DEPTH) + 5)
         total += leaf[node]
         questions.append([f for f, _ in asked])
         values.append([v for _, v in asked])
         leaves.append(leaf)
-    return BoostedTrees(np.array(questions), np.array(values), np.array(leaves), {})
-
-
-def fit(documents: DataFrame, sample: int = SAMPLE, most: int = CANDIDATES) -> BoostedTrees | None:
-    """Learns from about ``sample`` documents, the trees from at most ``most`` known and unknown candidates of a kind."""
-    share = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    kind = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("test", pa.bool_()), ("known", pa.bool_()), ("kind", pa.string()),
-                      ("x", pa.list_(pa.float64()))])
-
-    def describe(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                patterns = pattern_spans(text) if text else []
-                checked = [[s for s in patterns if s[2] == k] for k in ("card", "phone")]
-                for span in candidates(text or ""):
-                    rows.append({"doc_id": doc_id, "start": span[0], "test": (doc_id or 0) % 3 == 0, "known": _known(text, span, checked),
-                                 "kind": span[2], "x": features(text, *span)})
-                    if len(rows) == 10_000:
-                        yield pa.RecordBatch.from_pylist(rows, kind)
-                        rows = []
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, kind)
-
-    described = written(chosen.mapInArrow(
-        describe, "doc_id long, start long, test boolean, known boolean, kind string, x array<double>"), "candidates")
-    rows = [row for k in ("number", "secret") for known in (True, False) for row in described.where(
-        (F.col("kind") == k) & (F.col("known") == known)).orderBy(F.xxhash64("doc_id", "start"), "x").limit(most).collect()]
-    rows.sort(key=lambda r: (r.kind, r.test, r.known, r.x))
-    if not rows:
-        return None
-    x, known, test = np.array([r.x for r in rows]), np.array([r.known for r in rows]), np.array([r.test for r in rows])
-    learn = ~test if len(set(known[~test])) == 2 else np.ones(len(rows), bool)
-    if known[learn].all() or not known[learn].any():
+    return BoostedTrees(np.array(questions), np.array(values), np.array(leaves), {}), total
+
+
+def _candidate_rows(batches):
+    """Every candidate with its features."""
+    kind = pa.schema([("test", pa.bool_()), ("known", pa.bool_()), ("kind", pa.string()), ("x", pa.list_(pa.float64()))])
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            spans = candidates(text or "")
+            patterns = pattern_spans(text) if spans else []
+            checked = [[s for s in patterns if s[2] == k] for k in ("card", "phone")]
+            for a in range(0, len(spans), 10_000):
+                part = spans[a:a + 10_000]
+                yield pa.RecordBatch.from_pydict({
+                    "test": [(doc_id or 0) % 3 == 0] * len(part), "known": [_known(text, s, checked) for s in part],
+                    "kind": [s[2] for s in part], "x": described(text, part).tolist()}, kind)
+
+
+def _borders(values: list, group_weight: dict) -> np.ndarray:
+    """Features x borders: the values that part the candidates of a feature into ``BINS`` groups of like weight."""
+    borders = []
+    for f in sorted({v.feature for v in values}):
+        value, place = np.unique([v.value for v in values if v.feature == f], return_inverse=True)
+        reached = np.bincount(place, [v.n * group_weight[v.kind, v.known] for v in values if v.feature == f]).cumsum()
+        wanted = np.searchsorted(reached, np.linspace(0, reached[-1], BINS + 1)[1:-1])
+        borders.append(value[np.minimum(wanted, max(0, len(value) - 2))])  # nothing is above the greatest value
+    return np.array(borders)
+
+
+def fit(documents: DataFrame, most_cells: int = CELLS, weight: float = WEIGHT) -> BoostedTrees | None:
+    """Learns from all candidates in ``documents``, counted in about ``most_cells`` cells."""
+    found = written(documents.select("doc_id", "text").mapInArrow(
+        _candidate_rows, "test boolean, known boolean, kind string, x array<double>"), "candidates")
+    groups = {(r.kind, r.known): min(1.0, weight / r.n) for r in found.groupBy("kind", "known").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len({known for _, known in groups}) < 2:
         return None
-    model = fit_trees(x[learn], known[learn].astype(float))
+    values = found.select("kind", "known", F.posexplode("x").alias("feature", "value")).groupBy(
+        "kind", "known", "feature", "value").agg(F.count(F.lit(1)).alias("n")).collect()
+    borders = _borders(values, groups)
+    shifts = 4 * np.arange(len(borders))  # a cell is a number with four bits for each feature
 
-    def score(batches):
+    def place(batches):
         for batch in batches:
-            if len(batch):
-                yield pa.RecordBatch.from_arrays([batch["kind"], batch["test"], pa.array(model.scores(np.array(batch["x"].to_pylist())))],
-                                                 ["kind", "test", "score"])
-
-    reached = lambda scores: F.percentile(scores, F.lit(1 - RECALL))
-    thresholds = described.where("known").select("kind", "test", "x").mapInArrow(score, "kind string, test boolean, score double").groupBy(
-        "kind").agg(F.coalesce(reached(F.when(F.col("test"), F.col("score"))), reached(F.col("score"))).alias("threshold"))
-    model.thresholds = {r.kind: r.threshold for r in thresholds.collect()}
+            x = np.array(batch["x"].to_pylist()).reshape(-1, len(borders))
+            bins = np.stack([np.searchsorted(b, column) for b, column in zip(borders, x.T)], 1)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("test", "known", "kind")), pa.array((bins << shifts).sum(1))],
+                                             ["test", "known", "kind", "cell"])
+
+    counted = lambda cells, n: cells.groupBy("test", "known", "kind", "cell").agg(F.sum(n).alias("n"))
+    cells = written(counted(found.mapInArrow(place, "test boolean, known boolean, kind string, cell long"), F.lit(1)), "candidate-cells")
+    while borders.shape[1] > 1 and cells.count() > most_cells:
+        borders = borders[:, 1::2]
+        halved = F.shiftright("cell", 1).bitwiseAND(F.lit(int((7 << shifts).sum())))
+        cells = written(counted(cells.withColumn("cell", halved), F.col("n")), "candidate-cells")
+
+    rows = sorted(cells.collect())
+    test, known = (np.array([r[c] for r in rows]) for c in ("test", "known"))
+    n, kind = np.array([r.n for r in rows], float), np.array([r.kind for r in rows])
+    learn = ~test if len(set(known[~test])) == 2 else np.ones(len(rows), bool)
+    bins = (np.array([r.cell for r in rows])[:, None] >> shifts) & 15
+    model, scores = fit_trees(bins, known.astype(float), learn * n * [groups[r.kind, r.known] for r in rows], borders)
+    for k in sorted(set(kind[known])):
+        measured = known & (kind == k)
+        measured = measured & test if (measured & test).any() else measured
+        order = np.argsort(scores[measured])
+        before = n[measured][order].cumsum() - n[measured][order]
+        last = np.flatnonzero(before <= (1 - RECALL) * n[measured].sum())[-1]
+        model.thresholds[str(k)] = float(scores[measured][order][last])
     return model
 
 
@@ -241,7 +269,7 @@ def all_spans(text: str, model: BoostedTrees | None) -> tuple[list, list]:
     open_spans = [s for s in candidates(text) if s[2] in model.thresholds and taken.find(1, s[0], s[1]) < 0] if model else []
     added: list[tuple[int, int, str]] = []
     if open_spans:
-        scores = model.scores(np.array([features(text, *s) for s in open_spans]))
+        scores = model.scores(described(text, open_spans))
         for score, span in sorted(zip(scores, open_spans), key=lambda s: (-s[0], s[1][1] - s[1][0], s[1])):
             if score >= model.thresholds[span[2]] and taken.find(1, span[0], span[1]) < 0:
                 taken[span[0]:span[1]] = b"\1" * (span[1] - span[0])

@@ -76,6 +76,21 @@ def test_every_kind_is_learned_wherever_it_stands(documents):
     assert set(model.thresholds) == {"number", "secret"}
 
 
+def test_all_documents_are_learned_from(documents):
+    """One of 30,000 documents has a key in quotes. Without it nothing is known to be personal."""
+    key = hashlib.sha1(b"made up").hexdigest()
+    rows = [(i, f"order 20240{i % 7}0{i % 10}1") for i in range(30_000)]
+    rows[4] = (4, f'key = "{key}" and {key}')
+    assert set(fit(documents(rows)).thresholds) == {"secret"}
+
+
+def test_few_cells_still_hold_all_candidates(documents):
+    """Fewer borders merge cells; each candidate still counts."""
+    frame = documents(made_up(300))
+    fine, coarse = fit(frame), fit(frame, 1)
+    assert set(fine.thresholds) == set(coarse.thresholds) == {"number", "secret"}
+
+
 def test_numbers_in_long_runs_are_candidates():
     numbers = ["555-123-4567", "(555) 987-6543", "555-222-3333", "555 444 1111"]
     text = "call " + " ".join(numbers)
