@@ -96,8 +96,7 @@ class ArrivalCuration:
         new = (rows.where((F.col("arrival") > start) & (F.col("arrival") <= through))
                .withColumns({"stem": key_stem("registration_number"),
                              "code": F.ascii(key_revision("registration_number"))}))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival").parquet(f"{self.root}/rows"))
+        self._write_by(new, "arrival", f"{self.root}/rows")
 
         fresh = self._arrivals(self._arrivals_between(start, through))
         arrived = fresh.where(F.col("registration_number").isNotNull()).select(
@@ -113,12 +112,18 @@ class ArrivalCuration:
         moved = self._with_error_at(fresh, self._landings(through)).where(F.col("error_at").isNotNull())
         if applied is not None:
             moved = moved.unionByName(self._displaced_rows(applied, through))
-        (moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("error_at").parquet(f"{self.root}/errors"))
+        self._write_by(moved, "error_at", f"{self.root}/errors")
         self.spark.createDataFrame([(through,)], "through long").write.mode("overwrite").parquet(
             f"{self.root}/progress/through={through}")
         return True
 
+    @staticmethod
+    def _write_by(rows: DataFrame, column: str, path: str) -> None:
+        """Replaces the partitions of ``rows``. Their rows are brought together first, as each task would
+        otherwise write a small file into every partition; adaptive execution splits large ones."""
+        (rows.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+
     def _arrivals_between(self, after: int, through: int) -> list[int]:
         return [n for n in hadoop_children(self.spark, f"{self.root}/rows", "arrival") if after < n <= through]
 

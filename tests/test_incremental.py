@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import glob
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from frostline.plans import curation, incremental
 from helpers import assert_same_bag, duck
@@ -91,3 +94,15 @@ def test_a_job_reads_only_arrivals_with_displaced_rows(spark, scratch_dir):
     moved = sorted((r.registration_number or "", r.delivery_file) for r in state.errors().collect())
     assert moved == sorted([("", "file 1"), ("K2A", "file 2"), ("K3A", "file 3"), ("K3A", "file 4"), *[("K5A", "file 3")] * 5,
                             ("K3A", "file 5"), ("K5B", "file 5"), ("", "file 5"), ("K2A", "file 5")])
+
+
+def test_each_arrival_is_stored_in_one_file(spark, scratch_dir):
+    """However many tasks its rows come from."""
+    empty = [F.lit(None).cast("string").alias(c) for c in curation.TAGGED_COLUMNS if c not in ("feed", "line_no")]
+    rows = spark.range(0, 160, 1, 8).select(F.lit("A").alias("feed"), F.col("id").alias("line_no"), *empty, (F.col("id") % 5).alias("arrival"))
+    state = incremental.ArrivalCuration(spark, scratch_dir)
+    state.apply(rows.select(*curation.TAGGED_COLUMNS, "arrival"), 4)
+    assert state.errors().count() == 160
+    for table in ("rows", "errors"):
+        files = [p.parent.name for p in Path(scratch_dir, table).rglob("*.parquet")]
+        assert len(files) == len(set(files)) == 5
